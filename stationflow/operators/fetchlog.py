@@ -8,8 +8,10 @@ request URL, which can carry credentials, is never stored or reported.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -26,6 +28,10 @@ from stationflow.sources.replies import (
 
 KNOWN_REPLY_PATHS = tuple(field_paths(REPLY))
 
+# Code here runs in Python workers; ship it with the task so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class EmptyExtractionError(RuntimeError):
     """A run's extraction returned no successful reply."""

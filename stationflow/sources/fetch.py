@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import socket
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.error import HTTPError, URLError
@@ -19,6 +20,7 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from stationflow.schemas import FETCH_LOG
 
 FETCH_COLUMNS = [f.name for f in FETCH_LOG.fields]
 
+# Code here runs in Python workers; ship it with the task so executors need
+# not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class Reply:
