@@ -22,8 +22,12 @@ def round2(c: Column) -> Column:
 
 
 def hundredths(c: Column) -> Column:
-    """A value with at most two places as whole hundredths; null for null or NaN."""
-    return F.when(~F.isnan(c), F.round(c * 100).cast("long"))
+    """A value with at most two places as whole hundredths; null for null or NaN.
+
+    Such a value times 100 lies within float error of a whole number, so the
+    nearest integer (``rint``, plain double arithmetic) is exact.
+    """
+    return F.when(~F.isnan(c), F.rint(c * 100).cast("long"))
 
 
 def _int_div(a: Column, b: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Accepted text: date, 'T' or one space, time with an optional 1-6 digit
 # fraction, and an optional trailing 'Z'.
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+# Characters trimmed around the text: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def parse_iso_ntz(text: Column) -> Column:
@@ -21,8 +24,10 @@ def parse_iso_ntz(text: Column) -> Column:
     give null rather than an error (``try_cast``), so a malformed row is kept
     with a null time instead of failing the job under ANSI mode.
     """
-    s = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(s.rlike(ISO_PATTERN), F.regexp_replace(s, "Z$", "").try_cast("timestamp_ntz"))
+    s = F.btrim(text, F.lit(WHITE_SPACE))
+    # One anchored match decides; the cast then reads the wall clock and
+    # ignores the trailing 'Z'.
+    return F.when(s.rlike(ISO_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def run_hour(run_id: Column) -> Column:

@@ -73,7 +73,10 @@ def touched_days(batch: DataFrame) -> list[dt.date | None]:
 
 
 def _write_days(df: DataFrame, path: str, mode: str) -> None:
-    writer = df.write.mode(mode).partitionBy(DAY)
+    """Write partitioned by day. The rebalance hint lets adaptive execution
+    size the files: small days are coalesced and a hot day is split, instead
+    of every task writing one small file per day."""
+    writer = df.hint("rebalance", DAY).write.mode(mode).partitionBy(DAY)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
