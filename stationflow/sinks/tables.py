@@ -125,21 +125,30 @@ class ReadingsTable:
         A re-run of the same batch appends nothing. Stored rows are never
         rewritten.
         """
-        days = touched_days(batch) if days is None else list(days)
-        if days:
-            _write_days(self._new_rows(batch, days), self.path, "append")
-        return days
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = touched_days(batch) if days is None else list(days)
+            if days:
+                _write_days(self._new_rows(batch, days), self.path, "append")
+            return days
+        finally:
+            batch.unpersist()
 
     def append_strict(self, batch: DataFrame) -> list:
         """Append the whole batch, or raise before writing if any key is already stored."""
-        days = touched_days(batch)
-        if days:
-            stored = self.keys_on(days)
-            repeated = batch.join(stored, _null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
-            if repeated:
-                raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
-            _write_days(batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS), self.path, "append")
-        return days
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            days = touched_days(batch)
+            if days:
+                stored = self.keys_on(days)
+                repeated = batch.join(stored, _null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
+                if repeated:
+                    raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
+                rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
+                _write_days(rows, self.path, "append")
+            return days
+        finally:
+            batch.unpersist()
 
 
 # -- summary table -----------------------------------------------------------------
