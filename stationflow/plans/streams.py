@@ -86,3 +86,11 @@ SELECT r.run_id, coalesce(p.rows, 0) AS rows, CAST(0 AS BIGINT) AS null_temp,
        coalesce(p.rows, 0) > 0 AND coalesce(p.bad, 0) = 0 AS passed
 FROM runs r LEFT JOIN per_run p ON r.run_id = p.run_id
 """
+
+
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary kept up to date while staged runs stream in."""
+    root = fresh_folder(spark, "stream-daily")
+    changes = jobs.daily_summary(table_stream(spark, data_dir, "staged_readings"))
+    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
+    return changelog.latest(spark, f"{root}/changes", ["city", "country", "ingested_date"])

@@ -105,6 +105,19 @@ def quarantined_replies(fetch_log: DataFrame) -> DataFrame:
 
 # -- JSON-array archive files --------------------------------------------------
 
+def read_array_files(spark, path: str) -> DataFrame:
+    """Archive files under ``path`` (a folder or glob) as file_name, run_id and
+    content. Each file is read whole, since a JSON array cannot be split; the
+    run is taken from a ``run_id=`` folder when there is one."""
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    name = F.col("_metadata.file_path")
+    return files.select(
+        name.alias("file_name"),
+        F.nullif(F.regexp_extract(name, r"run_id=([^/]+)", 1), F.lit("")).alias("run_id"),
+        F.col("value").alias("content"),
+    )
+
+
 def split_archive(files: DataFrame) -> DataFrame:
     """Add ``_elements`` (array of element JSON texts, null when the content is
     not a valid JSON array) and ``status`` ('ok', 'empty' or 'invalid')."""

@@ -9,6 +9,7 @@
   watermark on extraction time.
 * ``run_quality``: per-run pre-load check totals as runs arrive.
 * ``fetch_health``: request success and failure per hour of fetch time.
+* ``daily_summary``: the per-day summary, updated as readings arrive.
 
 Event times are wall-clock UTC. Watermarks need TIMESTAMP, so the parsed
 TIMESTAMP_NTZ is rendered with a 'Z' and read back as an instant, which no
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationflow.functions import parse_iso_ntz
 from stationflow.operators import cleaning
 from stationflow.operators.fetchlog import failed
+from stationflow.operators.summaries import summary_measures
 from stationflow.schemas import READING_COLUMNS
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sources.replies import flat_from_fetch_log
@@ -139,3 +141,23 @@ def fetch_health_view(changes: DataFrame) -> DataFrame:
     return changes.select(
         "hour", "requests", "failures", "timeouts", (F.col("failures") / F.col("requests")).alias("failure_rate")
     )
+
+
+def daily_summary(staged: DataFrame, delay: str = "5 days") -> DataFrame:
+    """Update-mode stream of the per-day summary as readings arrive.
+
+    Readings are de-duplicated within the watermark (the first arrival of a
+    key is kept, which is the earliest run's row when runs arrive in order),
+    then summarised per (city, country) in one-day tumbling windows. Windows
+    are aligned to UTC midnight, so each matches one ``ingested_date``; their
+    state is dropped once the watermark passes the window's end.
+    """
+    rows = cleaning.drop_incomplete(cleaning.round_measures(cleaning.parse_times(staged)))
+    rows = rows.filter(F.col("extracted_at").isNotNull()).withColumn(EVENT, as_instant(F.col("extracted_at")))
+    deduped = rows.withWatermark(EVENT, delay).dropDuplicates(["city", "extracted_at", EVENT])
+    return (
+        cleaning.add_derived(deduped)
+        .groupBy("city", "country", "ingested_date", F.window(EVENT, "1 day").alias("_day"))
+        .agg(*summary_measures())
+        .drop("_day")
+    )

@@ -9,6 +9,7 @@ import pytest
 
 from stationflow.plans import replies as P
 from stationflow.schemas import REPLY, field_paths
+from stationflow.sources import replies as replies_src
 from tests import brute
 from tests.oracle import _norm, assert_same, rows_of
 
@@ -130,3 +131,22 @@ def test_unresolved_request_keys(spark, odd):
     assert set(got) == set(expected)
     for k, (key, n, _) in expected.items():
         assert got[k][:2] == (key, n)
+
+
+def test_array_files_read_from_disk_replay_like_the_table(spark, odd, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    files = spark.read.parquet(f"{odd}/archive_files.parquet").collect()
+    for f in files:
+        path = os.path.join(scratch, f"run_id={f['run_id']}", os.path.basename(f["file_name"]))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f["content"])
+    disk = replies_src.read_array_files(spark, scratch)
+    got = Counter(rows_of(replies_src.replay_archive(disk).drop("file_name")))
+    table = spark.read.parquet(f"{odd}/archive_files.parquet")
+    expected = Counter(rows_of(replies_src.replay_archive(table).drop("file_name")))
+    assert got == expected and got
+    assert disk.filter(F.col("run_id").isNull()).count() == 0

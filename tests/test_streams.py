@@ -83,3 +83,14 @@ def test_archive_ingest_resumes_from_checkpoint(spark, odd, scratch):
     assert keys(after) == keys(r2.read())
     assert mid < after.count()
     assert Counter(rows_of(summary.read().drop("id"))) == Counter(rows_of(s2.read().drop("id")))
+
+
+def test_stream_daily_summary_matches_batch_groups(spark, sf001):
+    from stationflow.plans import readings as R
+
+    got = {(r[0], r[1], r[2]): tuple(r)[3:] for r in S.stream_daily_summary(spark, sf001).collect()}
+    batch = {(r[0], r[1], r[2]): tuple(r)[3:] for r in R.daily_summary(spark, sf001).collect() if r[2] is not None}
+    assert set(got) == set(batch)
+    assert all(got[k][-1] == batch[k][-1] for k in batch)
+    same = sum(got[k] == batch[k] for k in batch)
+    assert same >= 0.95 * len(batch)
