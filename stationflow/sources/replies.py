@@ -109,7 +109,7 @@ def read_array_files(spark, path: str) -> DataFrame:
     """Archive files under ``path`` (a folder or glob) as file_name, run_id and
     content. Each file is read whole, since a JSON array cannot be split; the
     run is taken from a ``run_id=`` folder when there is one."""
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     name = F.col("_metadata.file_path")
     return files.select(
         name.alias("file_name"),
