@@ -20,7 +20,7 @@ from stationflow.functions import parse_iso_ntz
 from stationflow.schemas import REPLY, field_paths
 from stationflow.sources.replies import (
     corrupt_reason,
-    flat_from_fetch_log,
+    parse_fetch_bodies,
     parse_json_reply,
     quarantined_replies,
     successful,
@@ -37,22 +37,42 @@ class EmptyExtractionError(RuntimeError):
     """A run's extraction returned no successful reply."""
 
 
+def distinct_requests(fetch_log: DataFrame, *extra: Column) -> DataFrame:
+    """The log with exact repeated rows counted once.
+
+    Rows are compared on their columns with the body replaced by its SHA-256
+    digest, so the shuffle carries a fixed 64 characters per row instead of
+    whole reply bodies; two different bodies with one digest are not a
+    practical concern. ``extra`` columns computed from the body come along.
+    """
+    digest = F.sha2(F.col("body"), 256).alias("body_sha256")
+    cols = ["run_id", "request_key", "status", "error", "extracted_at"]
+    return fetch_log.select(*cols, digest, F.col("body").isNotNull().alias("has_body"), *extra).dropDuplicates(
+        [*cols, "body_sha256"]
+    )
+
+
+def _ok_digest() -> Column:
+    return (F.col("status") == 200) & F.col("error").isNull() & F.col("has_body")
+
+
 def failed(fetch_log: DataFrame) -> Column:
     return F.col("error").isNotNull() | F.col("status").isNull() | (F.col("status") != 200)
 
 
 def fetch_failures(fetch_log: DataFrame) -> DataFrame:
     """Distinct failed requests with status and error class."""
-    return fetch_log.distinct().filter(failed(fetch_log)).select(
+    # Failures are a small share of requests: filter before de-duplicating.
+    return fetch_log.filter(failed(fetch_log)).distinct().select(
         "run_id", "request_key", "status", "error", "extracted_at"
     )
 
 
 def fetch_run_metrics(fetch_log: DataFrame) -> DataFrame:
     """Per run: requests, successes, failures, distinct keys, timeouts, all-failed flag."""
-    ok = successful(fetch_log)
+    ok = _ok_digest()
     return (
-        fetch_log.distinct()
+        distinct_requests(fetch_log)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -75,9 +95,9 @@ def fetch_run_metrics(fetch_log: DataFrame) -> DataFrame:
 def runs_without_success(fetch_log: DataFrame) -> DataFrame:
     """Runs none of whose requests succeeded, with their distinct request count."""
     return (
-        fetch_log.distinct()
+        distinct_requests(fetch_log)
         .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(successful(fetch_log)).alias("_ok"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(_ok_digest()).alias("_ok"))
         .filter(F.col("_ok") == 0)
         .select("run_id", "requests")
     )
@@ -92,8 +112,7 @@ def require_success(batch: DataFrame) -> None:
 def error_class_trend(fetch_log: DataFrame) -> DataFrame:
     """Failed requests per day and error class, with distinct keys affected."""
     return (
-        fetch_log.distinct()
-        .filter(failed(fetch_log))
+        distinct_requests(fetch_log.filter(failed(fetch_log)))
         .groupBy(F.to_date(parse_iso_ntz(F.col("extracted_at"))).alias("day"), "error")
         .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("request_key").alias("keys"))
     )
@@ -150,9 +169,13 @@ def corrupt_replies(fetch_log: DataFrame) -> DataFrame:
 
 def request_key_resolution(fetch_log: DataFrame) -> DataFrame:
     """Which stations each request key resolved to, with reply counts."""
-    flat = flat_from_fetch_log(fetch_log.distinct(), keep_id=True)
+    good = parse_fetch_bodies(fetch_log).filter(F.col("reason").isNull())
+    reply = F.col("_reply")
+    flat = distinct_requests(
+        good, reply["id"].alias("station_id"), reply["name"].alias("name"), reply["sys"]["country"].alias("country")
+    )
     return (
-        flat.groupBy("request_key", "station_id", F.col("city").alias("name"), "country")
+        flat.groupBy("request_key", "station_id", "name", "country")
         .agg(F.count(F.lit(1)).alias("replies"))
     )
 
@@ -164,12 +187,12 @@ def unresolved_request_keys(stations: DataFrame, fetch_log: DataFrame) -> DataFr
     and the latest attempt's error; the station registry is then joined on
     the key.
     """
-    log = fetch_log.distinct()
     parsed = parse_json_reply(F.col("body"))
-    usable = successful(log) & corrupt_reason(F.col("body"), parsed).isNull()
+    usable = successful(fetch_log) & corrupt_reason(F.col("body"), parsed).isNull()
+    log = distinct_requests(fetch_log, usable.alias("_usable"))
     per_key = log.groupBy("request_key").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(usable).alias("usable"),
+        F.count_if(F.col("_usable")).alias("usable"),
         F.max_by("error", "extracted_at").alias("last_error"),
     )
     enabled = stations.filter(F.col("enabled")).select("station_id", "request_key")

@@ -111,7 +111,16 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str] = ("c
         F.count(F.lit(1)).alias("batch_rows"),
         F.count_distinct(F.struct(*others)).alias("versions"),
     )
-    stored_keys = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("stored_rows"))
+    # Only stored rows whose key is in the batch are counted: a semi-join
+    # first, so the stored table is never aggregated as a whole.
+    batch_keys = per_key.select(*[F.col(k).alias(f"_b_{k}") for k in key])
+    hit = None
+    for k in key:
+        c = stored[k].eqNullSafe(batch_keys[f"_b_{k}"])
+        hit = c if hit is None else hit & c
+    stored_keys = (
+        stored.select(*key).join(batch_keys, hit, "left_semi").groupBy(*key).agg(F.count(F.lit(1)).alias("stored_rows"))
+    )
     s = stored_keys.select(*[F.col(k).alias(f"_s_{k}") for k in key], "stored_rows")
     cond = None
     for k in key:
@@ -146,3 +155,39 @@ def missing_fields(flat: DataFrame, id_col: str = "id") -> DataFrame:
         flat.select("run_id", id_col, "extracted_at", listed.alias("missing_fields"))
         .filter(F.size("missing_fields") > 0)
     )
+
+
+def reconcile_summaries(fresh: DataFrame, stored: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every disagreement between a freshly computed summary and a stored one.
+
+    Rows are matched on (city, country, ingested_date) with nulls equal:
+    'missing' is a fresh group with no stored row, 'orphan' a stored row with
+    no fresh group, 'differs' a match where any measure differs (null versus a
+    value differs). Both sides are summaries, so the full outer join moves one
+    row per group, not readings.
+    """
+    key = ["city", "country", "ingested_date"]
+    f = fresh.select(*[F.col(k).alias(f"_f_{k}") for k in key], *[F.col(m).alias(f"_f_{m}") for m in measures]).withColumn(
+        "_fresh", F.lit(True)
+    )
+    s = stored.select("id", *key, *[F.col(m).alias(f"_s_{m}") for m in measures])
+    cond = None
+    for k in key:
+        c = f[f"_f_{k}"].eqNullSafe(s[k])
+        cond = c if cond is None else cond & c
+    joined = f.join(s, cond, "full_outer")
+    differs = None
+    for m in measures:
+        c = ~F.col(f"_f_{m}").eqNullSafe(F.col(f"_s_{m}"))
+        differs = c if differs is None else differs | c
+    status = (
+        F.when(F.col("id").isNull(), F.lit("missing"))
+        .when(F.col("_fresh").isNull(), F.lit("orphan"))
+        .when(differs, F.lit("differs"))
+    )
+    out = joined.select(
+        *[F.when(F.col("_fresh").isNull(), F.col(k)).otherwise(F.col(f"_f_{k}")).alias(k) for k in key],
+        status.alias("status"),
+        F.col("id").alias("stored_id"),
+    )
+    return out.filter(F.col("status").isNotNull())

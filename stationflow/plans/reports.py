@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.operators import cleaning, quality, reports, summaries, timeline
 from stationflow.plans import sqlparts as q
 from stationflow.plans.readings import clean, staged
+from stationflow.schemas import SUMMARY_MEASURES
 from stationflow.sources.tables import read_table
 
 
@@ -255,3 +256,34 @@ v AS (
 )
 SELECT * FROM v WHERE problem IS NOT NULL
 """
+
+
+def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every disagreement between the stored summary and a fresh summary of the stored readings."""
+    fresh = summaries.daily_summary(read_table(spark, data_dir, "stored_readings"))
+    return quality.reconcile_summaries(fresh, read_table(spark, data_dir, "stored_summary"), SUMMARY_MEASURES)
+
+
+RECONCILE_SUMMARY_SQL = f"""
+WITH fresh AS (
+    SELECT city, country, ingested_date, {q.summary_measures()}
+    FROM stored_readings GROUP BY city, country, ingested_date
+), j AS (
+    SELECT f.city AS f_city, f.country AS f_country, f.ingested_date AS f_date, s.city AS s_city,
+           s.country AS s_country, s.ingested_date AS s_date, s.id, f.total_readings IS NOT NULL AS has_fresh,
+           (f.avg_temp_c IS DISTINCT FROM s.avg_temp_c OR f.max_temp_c IS DISTINCT FROM s.max_temp_c
+            OR f.min_temp_c IS DISTINCT FROM s.min_temp_c OR f.avg_humidity IS DISTINCT FROM s.avg_humidity
+            OR f.avg_wind_speed IS DISTINCT FROM s.avg_wind_speed
+            OR f.rainy_readings IS DISTINCT FROM s.rainy_readings
+            OR f.total_readings IS DISTINCT FROM s.total_readings) AS differs
+    FROM fresh f FULL OUTER JOIN stored_summary s
+      ON f.city IS NOT DISTINCT FROM s.city AND f.country IS NOT DISTINCT FROM s.country
+     AND f.ingested_date IS NOT DISTINCT FROM s.ingested_date
+)
+SELECT CASE WHEN has_fresh THEN f_city ELSE s_city END AS city,
+       CASE WHEN has_fresh THEN f_country ELSE s_country END AS country,
+       CASE WHEN has_fresh THEN f_date ELSE s_date END AS ingested_date,
+       CASE WHEN id IS NULL THEN 'missing' WHEN NOT has_fresh THEN 'orphan' ELSE 'differs' END AS status,
+       id AS stored_id
+FROM j WHERE id IS NULL OR NOT has_fresh OR differs
+"""

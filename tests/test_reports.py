@@ -26,6 +26,7 @@ CASES = [
     (P.quality_report, P.QUALITY_REPORT_SQL),
     (P.key_violations, P.KEY_VIOLATIONS_SQL),
     (P.conform_stored_types, P.CONFORM_STORED_TYPES_SQL),
+    (P.reconcile_summary, P.RECONCILE_SUMMARY_SQL),
 ]
 
 
