@@ -112,7 +112,12 @@ class ReadingsTable:
         return read_partitioned(self.spark, self.path, READINGS_TABLE, READINGS_TABLE_COLUMNS)
 
     def keys_on(self, days: Sequence[dt.date | None]) -> DataFrame:
-        return self.read().filter(day_filter(days)).select(*READING_KEY)
+        """Distinct stored keys of the given days (partition-pruned scan).
+
+        Stored rows may repeat a key; making the keys unique (a partial
+        aggregation) keeps a much-repeated key from loading one join task.
+        """
+        return self.read().filter(day_filter(days)).select(*READING_KEY).distinct()
 
     def _new_rows(self, batch: DataFrame, days) -> DataFrame:
         stored = self.keys_on(days)
