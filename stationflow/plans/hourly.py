@@ -49,7 +49,7 @@ def hourly_run(
         archive_runs(spark, fetched, archive_root)
     # A retried run finds its archive and replays it instead of fetching again.
     replies = read_archive(spark, archive_root).filter(F.col("run_id") == run_id)
-    quarantined_replies(replies).write.mode("append").parquet(f"{archive_root}/_quarantine")
+    quarantined_replies(replies).write.mode("overwrite").parquet(f"{archive_root}/_quarantine/run_id={run_id}")
     flat = flat_from_fetch_log(replies).drop("request_key")
     load_batch(readings, summary, cleaning.clean_readings(flat), checks=True, conform=True)
     return fetch_run_metrics(replies)

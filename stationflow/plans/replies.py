@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationflow.operators import fetchlog, quality, timeline
 from stationflow.operators import observations as obs
 from stationflow.plans import sqlparts as q
+from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources import replies
 from stationflow.sources.tables import read_table
 
@@ -130,8 +131,10 @@ SELECT id, extracted_at, dt, previous_extracted_at FROM s WHERE dt = prev_dt
 # -- request log ---------------------------------------------------------------
 
 def parse_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful reply bodies parsed into flat observations; corrupt ones left out."""
-    return replies.flat_from_fetch_log(_fetch_log(spark, data_dir))
+    """Successful reply bodies parsed into flat observations; corrupt ones are
+    quarantined in a fresh folder under the shared checkpoint folder."""
+    quarantine = f"{fresh_folder(spark, 'parse-quarantine')}/replies"
+    return replies.parse_with_quarantine(_fetch_log(spark, data_dir), quarantine)
 
 
 def corrupt_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,5 +221,7 @@ def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archived JSON-array files read into flat observations, bad records isolated."""
-    return replies.replay_archive(read_table(spark, data_dir, "archive_files"))
+    """Archived JSON-array files read into flat observations, bad records isolated
+    and quarantined in a fresh folder under the shared checkpoint folder."""
+    quarantine = f"{fresh_folder(spark, 'replay-quarantine')}/files"
+    return replies.replay_with_quarantine(read_table(spark, data_dir, "archive_files"), quarantine)

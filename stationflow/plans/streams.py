@@ -23,7 +23,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incrementally load the reply log into the tables; returns the readings table."""
     readings, summary, root = current_tables(spark, data_dir, "stream-ingest")
-    query = jobs.archive_ingest(table_stream(spark, data_dir, "fetch_log"), readings, summary, f"{root}/checkpoint")
+    query = jobs.archive_ingest(
+        table_stream(spark, data_dir, "fetch_log"), readings, summary, f"{root}/checkpoint", quarantine=f"{root}/quarantine"
+    )
     query.awaitTermination()
     return readings.read()
 

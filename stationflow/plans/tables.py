@@ -124,8 +124,7 @@ def replay_archive_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings, summary, root = current_tables(spark, data_dir, "replay-archive")
     files = read_table(spark, data_dir, "archive_files")
-    replies.archive_quarantine(files).write.mode("append").parquet(f"{root}/quarantine")
-    flat = replies.replay_archive(files).drop("file_name")
+    flat = replies.replay_with_quarantine(files, f"{root}/quarantine").drop("file_name")
     load_batch(readings, summary, cleaning.clean_readings(flat))
     return readings.read()
 

@@ -33,6 +33,7 @@ from stationflow.sinks.ids import reading_id, summary_id
 
 DAY = "ingested_date"
 READING_KEY = ("city", "extracted_at")
+SUMMARY_KEY = ("city", "country")
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -72,11 +73,14 @@ def touched_days(batch: DataFrame) -> list[dt.date | None]:
     return [r[0] for r in batch.select(DAY).distinct().collect()]
 
 
-def _write_days(df: DataFrame, path: str, mode: str) -> None:
+def _write_days(df: DataFrame, path: str, mode: str, order: Sequence[str] = ()) -> None:
     """Write partitioned by day. The rebalance hint lets adaptive execution
     size the files: small days are coalesced and a hot day is split, instead
-    of every task writing one small file per day."""
-    writer = df.hint("rebalance", DAY).write.mode(mode).partitionBy(DAY)
+    of every task writing one small file per day. Rows are sorted by
+    ``order`` within each day, so Parquet min/max statistics let later key
+    lookups skip row groups."""
+    rows = df.hint("rebalance", DAY).sortWithinPartitions(DAY, *order)
+    writer = rows.write.mode(mode).partitionBy(DAY)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -105,7 +109,7 @@ class ReadingsTable:
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], READINGS_TABLE)
-        _write_days(rows.select(*READINGS_TABLE_COLUMNS), self.path, "errorifexists")
+        _write_days(rows.select(*READINGS_TABLE_COLUMNS), self.path, "errorifexists", READING_KEY)
         return self
 
     def read(self) -> DataFrame:
@@ -134,7 +138,7 @@ class ReadingsTable:
         try:
             days = touched_days(batch) if days is None else list(days)
             if days:
-                _write_days(self._new_rows(batch, days), self.path, "append")
+                _write_days(self._new_rows(batch, days), self.path, "append", READING_KEY)
             return days
         finally:
             batch.unpersist()
@@ -150,7 +154,7 @@ class ReadingsTable:
                 if repeated:
                     raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
                 rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
-                _write_days(rows, self.path, "append")
+                _write_days(rows, self.path, "append", READING_KEY)
             return days
         finally:
             batch.unpersist()
@@ -170,7 +174,7 @@ class SummaryTable:
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], SUMMARY_TABLE)
-        _write_days(rows.select(*SUMMARY_TABLE_COLUMNS), self.path, "errorifexists")
+        _write_days(rows.select(*SUMMARY_TABLE_COLUMNS), self.path, "errorifexists", SUMMARY_KEY)
         return self
 
     def read(self) -> DataFrame:
@@ -191,7 +195,7 @@ class SummaryTable:
         if not days:
             return
         fresh = self._with_ids(daily_summary(readings.filter(day_filter(days))))
-        _write_days(fresh, self.path, "overwrite")
+        _write_days(fresh, self.path, "overwrite", SUMMARY_KEY)
         if may_be_empty:
             self._empty_days_without_rows(readings, days)
 

@@ -103,6 +103,13 @@ def quarantined_replies(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+def parse_with_quarantine(fetch_log: DataFrame, quarantine: str) -> DataFrame:
+    """Good replies as flat rows; corrupt ones are written to ``quarantine``
+    (run_id, request_key, extracted_at, reason) first."""
+    quarantined_replies(fetch_log).write.mode("append").parquet(quarantine)
+    return flat_from_fetch_log(fetch_log)
+
+
 # -- JSON-array archive files --------------------------------------------------
 
 def read_array_files(spark, path: str) -> DataFrame:
@@ -170,6 +177,14 @@ def replay_archive(files: DataFrame) -> DataFrame:
     return good.select("file_name", "run_id", *flat_columns(reply, reply["_extracted_at"]))
 
 
+def replay_with_quarantine(files: DataFrame, quarantine: str) -> DataFrame:
+    """Good archive elements as flat rows; invalid files and corrupt elements
+    are written to ``quarantine`` (file_name, run_id, position, reason) first.
+    Empty files give nothing and are not quarantined."""
+    archive_quarantine(files).write.mode("append").parquet(quarantine)
+    return replay_archive(files)
+
+
 def archive_quarantine(files: DataFrame) -> DataFrame:
     """What replay leaves out: whole invalid files and corrupt elements, with reasons."""
     bad_files = (

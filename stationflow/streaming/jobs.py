@@ -28,7 +28,7 @@ from stationflow.operators.fetchlog import failed
 from stationflow.operators.summaries import summary_measures
 from stationflow.schemas import READING_COLUMNS
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
-from stationflow.sources.replies import flat_from_fetch_log
+from stationflow.sources.replies import flat_from_fetch_log, quarantined_replies
 
 EVENT = "_event"
 
@@ -44,14 +44,18 @@ def archive_ingest(
     summary: SummaryTable,
     checkpoint: str,
     processing_time: str | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Start the incremental load over a stream of request-log rows.
 
     With no ``processing_time`` it processes what is there and stops
-    (``availableNow``); otherwise it runs on that schedule.
+    (``availableNow``); otherwise it runs on that schedule. Corrupt replies
+    of each micro-batch go to ``quarantine/batch=<id>`` (replaced on replay).
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if quarantine:
+            quarantined_replies(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         flat = flat_from_fetch_log(batch).drop("request_key")
         load_batch(readings, summary, cleaning.clean_readings(flat))
 

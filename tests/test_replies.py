@@ -150,3 +150,18 @@ def test_array_files_read_from_disk_replay_like_the_table(spark, odd, scratch):
     expected = Counter(rows_of(replies_src.replay_archive(table).drop("file_name")))
     assert got == expected and got
     assert disk.filter(F.col("run_id").isNull()).count() == 0
+
+
+def test_quarantines_are_written(spark, odd, scratch):
+    log = spark.read.parquet(f"{odd}/fetch_log.parquet")
+    good = replies_src.parse_with_quarantine(log, f"{scratch}/q1")
+    assert Counter(rows_of(spark.read.parquet(f"{scratch}/q1"))) == Counter(rows_of(P.corrupt_replies(spark, odd)))
+    assert good.count() == P.parse_fetch_log(spark, odd).count()
+    files = spark.read.parquet(f"{odd}/archive_files.parquet")
+    replies_src.replay_with_quarantine(files, f"{scratch}/q2")
+    q = spark.read.parquet(f"{scratch}/q2").collect()
+    stats = {r["file_name"]: r for r in P.archive_file_stats(spark, odd).collect()}
+    assert {r["file_name"] for r in q if r["reason"] == "invalid_file"} == {
+        f for f, r in stats.items() if r["status"] == "invalid"
+    }
+    assert sum(1 for r in q if r["reason"] != "invalid_file") == sum(r["corrupt"] for r in stats.values())
