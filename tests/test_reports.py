@@ -55,6 +55,7 @@ def test_approx_station_count_within_bounds(spark, sf01):
 
 
 def test_approx_count_exact_when_small(spark):
+    # Made-up cities and countries for the test.
     rows = [(f"city{i % 73}", None if i % 5 == 0 else "XA", "2026-03-01") for i in range(400)]
     df = spark.createDataFrame(rows, "city string, country string, d string").withColumn(
         "ingested_date", F.to_date("d")
@@ -110,6 +111,7 @@ def test_with_previous_matches_plain_lag(spark):
 
 
 def test_poll_gaps_across_empty_days(spark):
+    # Made-up readings for the test: a two-day silence for one pair only.
     rows = [("A", "XA", "2026-03-01T10:00:00"), ("A", "XA", "2026-03-03T09:00:00"),
             ("A", "XA", "2026-03-03T11:00:00"), ("A", None, "2026-03-01T00:00:00"),
             ("A", None, "2026-03-02T00:00:00")]
