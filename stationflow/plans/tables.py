@@ -97,6 +97,18 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.read()
 
 
+def compact_readings_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the batch, then compact every day it touched; returns the readings table.
+
+    Each load adds files to the days it touches; compaction rewrites those
+    days into few files sorted by key, leaving rows and ids as they were.
+    """
+    readings, _, _ = current_tables(spark, data_dir, "compact")
+    days = readings.append_new(clean(spark, data_dir))
+    readings.compact(days)
+    return readings.read()
+
+
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable id per clean reading, a function of (city, extracted_at) only."""
     return clean(spark, data_dir).select("city", "extracted_at", reading_id().alias("id"))

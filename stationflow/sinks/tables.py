@@ -160,6 +160,21 @@ class ReadingsTable:
             batch.unpersist()
 
 
+    def compact(self, days: Sequence[dt.date | None]) -> None:
+        """Rewrite the given days into few, key-sorted files; rows and ids unchanged.
+
+        Spark will not overwrite a path it is still reading, so the days are
+        first checkpointed to the shared checkpoint folder (cutting the
+        lineage to the table's current files), then written back with a
+        dynamic partition overwrite.
+        """
+        days = list(days)
+        if not days:
+            return
+        rows = self.read().filter(day_filter(days)).checkpoint(eager=True)
+        _write_days(rows, self.path, "overwrite", READING_KEY)
+
+
 # -- summary table -----------------------------------------------------------------
 
 class SummaryTable:

@@ -192,3 +192,25 @@ def test_replay_archive_twice_changes_nothing(spark, odd):
     new = [r for r in rows if r["id"] not in stored]
     assert all(keys[(r["city"], r["extracted_at"])] == 1 for r in new)
     assert len(rows) > len(stored)
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, sf001, scratch):
+    table = ReadingsTable(spark, f"{scratch}/r").create(spark.read.parquet(f"{sf001}/stored_readings.parquet"))
+    batch = R.clean(spark, sf001)
+    for part in range(4):
+        table.append_new(batch.filter(F.abs(F.xxhash64("city")) % 4 == part))
+    before = Counter(rows_of(table.read()))
+
+    def files():
+        return sum(1 for _, _, fs in os.walk(f"{scratch}/r") for f in fs if f.endswith(".parquet"))
+
+    n_before = files()
+    days = [r[0] for r in table.read().select("ingested_date").distinct().collect()]
+    table.compact(days)
+    assert Counter(rows_of(table.read())) == before
+    assert files() < n_before
+
+
+def test_compact_job_equals_idempotent_load(spark, sf001):
+    out = T.compact_readings_days(spark, sf001)
+    assert_same(_values(out), sf001, T.READINGS_AFTER_IDEMPOTENT_LOAD_SQL)
