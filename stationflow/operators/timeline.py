@@ -40,8 +40,14 @@ def station_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
-def poll_gaps(readings: DataFrame, min_hours: float = 24.0) -> DataFrame:
-    """Consecutive readings of a (city, country) more than ``min_hours`` apart.
+def poll_gaps(
+    readings: DataFrame,
+    min_hours: float = 24.0,
+    entity: Sequence[str] = ("city", "country"),
+    time_col: str = "extracted_at",
+) -> DataFrame:
+    """Consecutive readings of an entity (by default a (city, country) pair)
+    more than ``min_hours`` apart.
 
     Two readings in one calendar day are less than 24 hours apart, so only
     the step between the last reading of a day and the first of the next day
@@ -50,15 +56,15 @@ def poll_gaps(readings: DataFrame, min_hours: float = 24.0) -> DataFrame:
     """
     if min_hours < 24.0:
         raise ValueError("day buckets only find gaps of 24 hours or more")
+    entity = list(entity)
     days = (
-        readings.filter(F.col("extracted_at").isNotNull())
-        .groupBy("city", "country", F.to_date("extracted_at").alias("day"))
-        .agg(F.min("extracted_at").alias("first_at"), F.max("extracted_at").alias("last_at"))
+        readings.filter(F.col(time_col).isNotNull())
+        .groupBy(*entity, F.to_date(time_col).alias("day"))
+        .agg(F.min(time_col).alias("first_at"), F.max(time_col).alias("last_at"))
     )
-    w = Window.partitionBy("city", "country").orderBy("day")
+    w = Window.partitionBy(*entity).orderBy("day")
     steps = days.select(
-        "city",
-        "country",
+        *entity,
         F.lag("last_at").over(w).alias("gap_start"),
         F.col("first_at").alias("gap_end"),
     ).withColumn("gap_hours", _hours_between(F.col("gap_start"), F.col("gap_end")))

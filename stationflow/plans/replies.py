@@ -4,7 +4,9 @@ JSON-array archive files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.functions import parse_iso_ntz
 from stationflow.operators import fetchlog, quality, timeline
 from stationflow.operators import observations as obs
 from stationflow.plans import sqlparts as q
@@ -128,6 +130,28 @@ SELECT id, extracted_at, dt, previous_extracted_at FROM s WHERE dt = prev_dt
 """
 
 
+def station_poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods over a day in which a station (by service id) returned no reply.
+
+    City names repeat across stations, so gaps are tracked per station id;
+    replies without an id or a parsable fetch time are left out.
+    """
+    o = _observations(spark, data_dir)
+    polls = o.select("id", parse_iso_ntz(F.col("_extracted_at")).alias("extracted_at")).filter(F.col("id").isNotNull())
+    return timeline.poll_gaps(polls, entity=("id",))
+
+
+STATION_POLL_GAPS_SQL = f"""
+WITH p AS (
+    SELECT id, {q.parse_time('_extracted_at')} AS t FROM observations WHERE id IS NOT NULL
+), s AS (
+    SELECT id, lag(t) OVER (PARTITION BY id ORDER BY t) AS gap_start, t AS gap_end FROM p WHERE t IS NOT NULL
+)
+SELECT id, gap_start, gap_end, epoch_us(gap_end - gap_start) / 3600000000.0 AS gap_hours
+FROM s WHERE gap_end - gap_start > INTERVAL 24 HOURS
+"""
+
+
 # -- request log ---------------------------------------------------------------
 
 def parse_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ CASES = [
     (P.fetch_run_metrics, P.FETCH_RUN_METRICS_SQL),
     (P.empty_extraction_guard, P.EMPTY_EXTRACTION_GUARD_SQL),
     (P.error_class_trend, P.ERROR_CLASS_TREND_SQL),
+    (P.station_poll_gaps, P.STATION_POLL_GAPS_SQL),
 ]
 
 
