@@ -73,7 +73,9 @@ def touched_days(batch: DataFrame) -> list[dt.date | None]:
     return [r[0] for r in batch.select(DAY).distinct().collect()]
 
 
-def _write_days(df: DataFrame, path: str, mode: str, order: Sequence[str] = ()) -> None:
+def _write_days(
+    df: DataFrame, path: str, mode: str, order: Sequence[str] = (), overwrite_days_only: bool = True
+) -> None:
     """Write partitioned by day. The rebalance hint lets adaptive execution
     size the files: small days are coalesced and a hot day is split, instead
     of every task writing one small file per day. Rows are sorted by
@@ -82,7 +84,7 @@ def _write_days(df: DataFrame, path: str, mode: str, order: Sequence[str] = ())
     rows = df.hint("rebalance", DAY).sortWithinPartitions(DAY, *order)
     writer = rows.write.mode(mode).partitionBy(DAY)
     if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("partitionOverwriteMode", "dynamic" if overwrite_days_only else "static")
     writer.parquet(path)
 
 
@@ -159,7 +161,6 @@ class ReadingsTable:
         finally:
             batch.unpersist()
 
-
     def compact(self, days: Sequence[dt.date | None]) -> None:
         """Rewrite the given days into few, key-sorted files; rows and ids unchanged.
 
@@ -228,9 +229,7 @@ class SummaryTable:
 
     def replace_all(self, summary: DataFrame) -> None:
         """Delete every row, then insert ``summary`` (column names and types kept)."""
-        self._with_ids(summary).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).partitionBy(DAY).parquet(self.path)
+        _write_days(self._with_ids(summary), self.path, "overwrite", SUMMARY_KEY, overwrite_days_only=False)
 
     def backfill(self, readings: DataFrame, first: dt.date, last: dt.date) -> None:
         """Recompute and replace the days from ``first`` to ``last`` inclusive."""
