@@ -30,17 +30,21 @@ from stationflow.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def current_tables(spark: SparkSession, data_dir: str, name: str) -> tuple[ReadingsTable, SummaryTable, str]:
-    """The readings and summary tables as stored, laid down in a fresh folder."""
+def current_tables(
+    spark: SparkSession, data_dir: str, name: str, with_summary: bool = True
+) -> tuple[ReadingsTable, SummaryTable | None, str]:
+    """The readings (and summary) tables as stored, laid down in a fresh folder."""
     root = fresh_folder(spark, name)
     readings = ReadingsTable(spark, f"{root}/readings").create(read_table(spark, data_dir, "stored_readings"))
-    summary = SummaryTable(spark, f"{root}/summary").create(read_table(spark, data_dir, "stored_summary"))
+    summary = None
+    if with_summary:
+        summary = SummaryTable(spark, f"{root}/summary").create(read_table(spark, data_dir, "stored_summary"))
     return readings, summary, root
 
 
 def load_readings_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cleaned batch, skipping keys already stored; returns the table."""
-    readings, _, _ = current_tables(spark, data_dir, "load-idempotent")
+    readings, _, _ = current_tables(spark, data_dir, "load-idempotent", with_summary=False)
     readings.append_new(clean(spark, data_dir))
     return readings.read()
 
@@ -50,7 +54,7 @@ def append_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
     On refusal the error is logged and the unchanged table is returned.
     """
-    readings, _, _ = current_tables(spark, data_dir, "append-strict")
+    readings, _, _ = current_tables(spark, data_dir, "append-strict", with_summary=False)
     try:
         readings.append_strict(clean(spark, data_dir))
     except KeyConflictError as err:
@@ -103,7 +107,7 @@ def compact_readings_days(spark: SparkSession, data_dir: str) -> DataFrame:
     Each load adds files to the days it touches; compaction rewrites those
     days into few files sorted by key, leaving rows and ids as they were.
     """
-    readings, _, _ = current_tables(spark, data_dir, "compact")
+    readings, _, _ = current_tables(spark, data_dir, "compact", with_summary=False)
     days = readings.append_new(clean(spark, data_dir))
     readings.compact(days)
     return readings.read()

@@ -42,3 +42,9 @@ def test_loads_and_refreshes_read_only_touched_days(spark, sf001, scratch):
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(P.hottest_cities_top_k(spark, sf001))
+
+
+def test_deduplication_and_summaries_combine_map_side(spark, sf001):
+    plan = _plan(R.daily_summary(spark, sf001))
+    assert "partial_min(struct(" in plan
+    assert "partial_sum(" in plan and "partial_count(" in plan
