@@ -1,8 +1,10 @@
 """From a staged flat batch to clean readings.
 
-The order of the steps matters and is kept: parse the time, round, drop
-incomplete rows, de-duplicate, then derive. Derived columns see rounded
-inputs, and incomplete rows are gone before a survivor is chosen.
+Derived columns see rounded inputs, and incomplete rows are gone before a
+survivor is chosen: parse the time, drop incomplete rows, round,
+de-duplicate, then derive. (Dropping before rounding removes the same rows,
+since rounding keeps null and NaN as they are, and lets the scan apply the
+null tests.)
 
 De-duplication picks a whole row per key with ``min(struct(run_id, ...))``:
 an algebraic aggregate, so Spark combines map-side before the shuffle and a
@@ -85,8 +87,13 @@ def add_derived(df: DataFrame, null_wind_label: str | None = None) -> DataFrame:
 
 
 def clean_with_run(staged: DataFrame) -> DataFrame:
-    """Clean a staged batch, keeping the surviving row's run_id as a column."""
-    prepared = drop_incomplete(round_measures(parse_times(staged)))
+    """Clean a staged batch, keeping the surviving row's run_id as a column.
+
+    Rounding never turns a value into null or NaN or back, so incomplete
+    rows are dropped before rounding: the same rows go, the null tests reach
+    the Parquet scan, and only kept rows are rounded.
+    """
+    prepared = round_measures(drop_incomplete(parse_times(staged)))
     return add_derived(keep_one_per_key(prepared))
 
 

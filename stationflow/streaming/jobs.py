@@ -72,7 +72,7 @@ def dedup_readings(staged: DataFrame, delay: str = "5 days") -> DataFrame:
     their event time, so their state is dropped once the watermark passes;
     rows with no time or older than the watermark are dropped.
     """
-    rows = cleaning.drop_incomplete(cleaning.round_measures(cleaning.parse_times(staged)))
+    rows = cleaning.round_measures(cleaning.drop_incomplete(cleaning.parse_times(staged)))
     rows = rows.filter(F.col("extracted_at").isNotNull()).withColumn(EVENT, as_instant(F.col("extracted_at")))
     others = [c for c in staged.columns if c not in ("run_id", "city", "extracted_at")]
     return (
@@ -156,7 +156,7 @@ def daily_summary(staged: DataFrame, delay: str = "5 days") -> DataFrame:
     are aligned to UTC midnight, so each matches one ``ingested_date``; their
     state is dropped once the watermark passes the window's end.
     """
-    rows = cleaning.drop_incomplete(cleaning.round_measures(cleaning.parse_times(staged)))
+    rows = cleaning.round_measures(cleaning.drop_incomplete(cleaning.parse_times(staged)))
     rows = rows.filter(F.col("extracted_at").isNotNull()).withColumn(EVENT, as_instant(F.col("extracted_at")))
     deduped = rows.withWatermark(EVENT, delay).dropDuplicates(["city", "extracted_at", EVENT])
     return (

@@ -21,7 +21,7 @@ def test_cleaning_and_summary_stay_in_the_jvm(spark, sf001):
 
 def test_filters_pushed_and_columns_pruned(spark, sf001):
     plan = _plan(R.clean_readings(spark, sf001))
-    assert "PushedFilters: [IsNotNull(city), IsNotNull(humidity)]" in plan
+    assert "PushedFilters: [IsNotNull(city), IsNotNull(temp_c), IsNotNull(humidity)]" in plan
     late = _plan(P.late_arrivals(spark, sf001))
     assert "ReadSchema: struct<run_id:string,extracted_at:string>" in late
 
