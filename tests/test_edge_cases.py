@@ -130,3 +130,12 @@ def test_clean_independent_of_order_and_partitioning(spark, odd):
     a = Counter(rows_of(clean_readings(staged)))
     b = Counter(rows_of(clean_readings(staged.orderBy(F.rand(7)).repartition(5))))
     assert a == b
+
+
+def test_exact_mean_survives_values_beyond_bigint(spark):
+    # Made-up extreme values for the test.
+    df = spark.createDataFrame([(1, 1e300), (1, 2e300), (2, 9.2e18), (2, 9.2e18), (3, 1.25), (3, 1.26)], "k int, v double")
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(exact_mean_2dp(F.col("v")).alias("m")).collect()}
+    assert got[1] == pytest.approx(1.5e300)
+    assert got[2] == pytest.approx(9.2e18)
+    assert got[3] == 1.26
