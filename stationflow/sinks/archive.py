@@ -123,6 +123,5 @@ def mirror_files(spark: SparkSession, files: DataFrame, target: str) -> str:
 
 
 def read_mirror(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(MIRROR).parquet(target).select(
-        "file_name", F.decode(F.col("content"), "UTF-8").alias("content")
-    )
+    # A cast keeps the bytes as they are, even a file cut inside a character.
+    return spark.read.schema(MIRROR).parquet(target).select("file_name", F.col("content").cast("string").alias("content"))

@@ -95,7 +95,7 @@ def run_quality(staged: DataFrame, delay: str = "2 hours") -> DataFrame:
     watermark on the run's hour passes it. Incomplete rows only make the run
     appear (with zero clean rows).
     """
-    run_ts = F.to_timestamp(F.substring("run_id", 1, 11), "yyyyMMdd'T'HH")
+    run_ts = F.try_to_timestamp(F.substring("run_id", 1, 11), F.lit("yyyyMMdd'T'HH"))
     rows = cleaning.round_measures(cleaning.parse_times(staged)).withColumns(
         {"_complete": cleaning.complete_rows(), "_run_ts": run_ts}
     )
