@@ -35,7 +35,7 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-dedup")
     changes = jobs.dedup_readings(table_stream(spark, data_dir, "staged_readings"))
     changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return jobs.deduped_readings_view(changelog.latest(spark, f"{root}/changes", ["city", "extracted_at"]))
+    return jobs.deduped_readings_view(changelog.latest(spark, f"{root}/changes", ["city", "extracted_at"], changes.schema))
 
 
 def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-quality")
     changes = jobs.run_quality(table_stream(spark, data_dir, "staged_readings"))
     changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return jobs.run_quality_view(changelog.latest(spark, f"{root}/changes", ["run_id"]))
+    return jobs.run_quality_view(changelog.latest(spark, f"{root}/changes", ["run_id"], changes.schema))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-health")
     changes = jobs.fetch_health(table_stream(spark, data_dir, "fetch_log"))
     changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return jobs.fetch_health_view(changelog.latest(spark, f"{root}/changes", ["hour"]))
+    return jobs.fetch_health_view(changelog.latest(spark, f"{root}/changes", ["hour"], changes.schema))
 
 
 STREAM_DEDUP_READINGS_SQL = f"""
@@ -95,4 +95,4 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream-daily")
     changes = jobs.daily_summary(table_stream(spark, data_dir, "staged_readings"))
     changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return changelog.latest(spark, f"{root}/changes", ["city", "country", "ingested_date"])
+    return changelog.latest(spark, f"{root}/changes", ["city", "country", "ingested_date"], changes.schema)

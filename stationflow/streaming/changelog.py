@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
 
@@ -23,9 +25,16 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The last written row of every group in a changelog."""
-    log = spark.read.parquet(path)
+def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The last written row of every group in a changelog of rows shaped
+    like ``schema`` (no rows when the stream never produced a batch)."""
+    full = StructType(schema.fields + [StructField(BATCH, LongType(), True)])
+    try:
+        log = spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], full)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     pick = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(pick).select(*keys, "_v.*")

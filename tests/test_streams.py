@@ -34,7 +34,8 @@ def test_dedup_stream_across_micro_batches(spark, sf001, scratch):
         "recursiveFileLookup", "true"
     ).parquet(src)
     changelog.run_available(jobs.dedup_readings(stream), f"{scratch}/ch", f"{scratch}/ck")
-    got = jobs.deduped_readings_view(changelog.latest(spark, f"{scratch}/ch", ["city", "extracted_at"]))
+    changes = jobs.dedup_readings(stream)
+    got = jobs.deduped_readings_view(changelog.latest(spark, f"{scratch}/ch", ["city", "extracted_at"], changes.schema))
     assert_same(got, sf001, S.STREAM_DEDUP_READINGS_SQL)
 
 
@@ -94,3 +95,10 @@ def test_stream_daily_summary_matches_batch_groups(spark, sf001):
     assert all(got[k][-1] == batch[k][-1] for k in batch)
     same = sum(got[k] == batch[k] for k in batch)
     assert same >= 0.95 * len(batch)
+
+
+def test_stream_over_an_empty_table_gives_no_rows(spark, sf001, scratch):
+    empty = spark.read.parquet(f"{sf001}/staged_readings.parquet").limit(0)
+    empty.write.parquet(f"{scratch}/staged_readings.parquet")
+    out = S.stream_quality_alerts(spark, scratch)
+    assert out.count() == 0 and out.columns == ["run_id", "rows", "null_temp", "humidity_out_of_range", "passed"]
