@@ -139,3 +139,16 @@ def test_exact_mean_survives_values_beyond_bigint(spark):
     assert got[1] == pytest.approx(1.5e300)
     assert got[2] == pytest.approx(9.2e18)
     assert got[3] == 1.26
+
+
+def test_daily_summary_independent_of_session_zone(spark, odd):
+    from stationflow.plans.readings import daily_summary as job
+
+    base = Counter(rows_of(job(spark, odd)))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        shifted = Counter(rows_of(job(spark, odd)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert base == shifted
