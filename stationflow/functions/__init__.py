@@ -1,6 +1,7 @@
 """Column -> Column helpers. All are built-in Spark expressions, so they stay
 inside whole-stage code generation and are shared by batch and streaming."""
 
+from stationflow.functions.digest import row_digest
 from stationflow.functions.measures import (
     RAIN_CONDITIONS,
     WIND_THRESHOLDS,
@@ -23,6 +24,7 @@ __all__ = [
     "parse_iso_ntz",
     "reading_date",
     "round2",
+    "row_digest",
     "run_hour",
     "wind_category",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.functions import parse_iso_ntz
+from stationflow.functions import parse_iso_ntz, row_digest
 
 
 def primary_condition(observations: DataFrame) -> DataFrame:
@@ -24,16 +24,18 @@ def primary_condition(observations: DataFrame) -> DataFrame:
 def repeated_replies(observations: DataFrame) -> DataFrame:
     """Replies held more than once per (id, fetch time), and whether the copies agree.
 
-    Agreement is min(row) == max(row) over the copies, ignoring run_id: an
-    algebraic test that needs no gathering of the copies.
+    Agreement is min(digest) == max(digest) over the copies, the digest
+    covering every column but run_id: an algebraic test on a fixed-size value,
+    so neither the copies nor whole rows travel through the shuffle.
     """
     others = [c for c in observations.columns if c not in ("run_id", "id", "_extracted_at")]
-    row = F.struct(*others)
+    digest = row_digest(*others)
     return (
-        observations.groupBy("id", F.col("_extracted_at").alias("extracted_at"))
+        observations.select("id", F.col("_extracted_at").alias("extracted_at"), "run_id", digest.alias("_row"))
+        .groupBy("id", "extracted_at")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.min(row).eqNullSafe(F.max(row)).alias("identical"),
+            (F.min("_row") == F.max("_row")).alias("identical"),
             F.count_distinct("run_id").alias("runs"),
         )
         .filter(F.col("copies") > 1)

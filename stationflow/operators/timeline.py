@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions import parse_iso_ntz, run_hour
+from stationflow.functions import parse_iso_ntz, row_digest, run_hour
 
 _HOUR_US = 3_600_000_000
 
@@ -108,10 +108,18 @@ def stale_observations(observations: DataFrame) -> DataFrame:
     Exact repeated rows count once; rows with no station id or no parsable
     fetch time are left out.
     """
+    # Exact repeats are found by a digest of the whole row, so the shuffle
+    # carries (id, time, dt, digest) rather than whole nested replies.
     polls = (
-        observations.distinct()
-        .select("id", parse_iso_ntz(F.col("_extracted_at")).alias("extracted_at"), "dt")
+        observations.select(
+            "id",
+            parse_iso_ntz(F.col("_extracted_at")).alias("extracted_at"),
+            "dt",
+            row_digest(*observations.columns).alias("_row"),
+        )
         .filter(F.col("id").isNotNull() & F.col("extracted_at").isNotNull())
+        .dropDuplicates(["id", "extracted_at", "dt", "_row"])
+        .drop("_row")
     )
     linked = with_previous(polls, ["id"], "extracted_at", ["dt"])
     return linked.filter(F.col("dt") == F.col("previous_dt")).select(
