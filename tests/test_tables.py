@@ -214,3 +214,26 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001, scratch):
 def test_compact_job_equals_idempotent_load(spark, sf001):
     out = T.compact_readings_days(spark, sf001)
     assert_same(_values(out), sf001, T.READINGS_AFTER_IDEMPOTENT_LOAD_SQL)
+
+
+def test_conform_gate_stops_load_before_writing(spark, sf001, scratch):
+    from stationflow.operators.quality import StoredTypeError
+
+    clean = R.clean(spark, sf001)
+    # One made-up reading with a temperature beyond NUMERIC(6,2).
+    hot = clean.limit(1).withColumns({"city": F.lit("Overflow Test"), "temp_c": F.lit(10000.0)})
+    batch = clean.unionByName(hot)
+    readings = ReadingsTable(spark, f"{scratch}/r").create()
+    summary = SummaryTable(spark, f"{scratch}/s").create()
+    with pytest.raises(StoredTypeError):
+        load_batch(readings, summary, batch, conform=True)
+    assert readings.read().count() == 0 and summary.read().count() == 0
+
+
+def test_jdbc_values_conform_to_stored_types(spark, sf001):
+    from stationflow.sinks.jdbc import conform
+
+    fits = R.clean(spark, sf001).filter(F.abs("temp_c") < 10000)
+    out = conform(fits)
+    assert dict(out.dtypes)["temp_c"] == "decimal(6,2)" and dict(out.dtypes)["heat_index"] == "decimal(6,2)"
+    assert out.count() == fits.count()
