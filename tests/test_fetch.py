@@ -76,3 +76,43 @@ def test_hourly_run_with_no_success_writes_nothing(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_archive(spark, f"{scratch}/a").count()
     assert summary.read().filter(F.col("city").isNotNull()).count() == 0
+
+
+def test_http_transport_maps_errors_to_classes(monkeypatch):
+    import io
+    import socket
+    from urllib.error import HTTPError, URLError
+
+    from stationflow.sources import fetch as fetch_module
+
+    seen = []
+
+    def fake_urlopen(url, timeout):
+        seen.append((url, timeout))
+        key = url.split("q=")[1].split("&")[0]
+        if key == "gone":
+            raise HTTPError(url, 404, "Not Found", {}, io.BytesIO(b'{"cod": "404"}'))
+        if key == "slow":
+            raise socket.timeout("timed out")
+        if key == "down":
+            raise URLError(ConnectionRefusedError("refused"))
+
+        class Response(io.BytesIO):
+            status = 200
+
+            def __enter__(self):
+                return self
+
+            def __exit__(self, *exc):
+                return False
+
+        return Response('{"name": "Ok"}'.encode())
+
+    monkeypatch.setattr(fetch_module, "urlopen", fake_urlopen)
+    # A made-up key and endpoint for the test.
+    transport = fetch_module.HttpTransport("http://service.invalid/weather", api_key="not-a-real-key", timeout=3.0)
+    assert transport("ok") == Reply(200, '{"name": "Ok"}', None)
+    assert transport("gone") == Reply(404, '{"cod": "404"}', "HTTPError 404")
+    assert transport("slow") == Reply(None, None, "Timeout")
+    assert transport("down") == Reply(None, None, "URLError")
+    assert all(t == 3.0 and "units=metric" in u for u, t in seen)

@@ -102,3 +102,18 @@ def test_stream_over_an_empty_table_gives_no_rows(spark, sf001, scratch):
     empty.write.parquet(f"{scratch}/staged_readings.parquet")
     out = S.stream_quality_alerts(spark, scratch)
     assert out.count() == 0 and out.columns == ["run_id", "rows", "null_temp", "humidity_out_of_range", "passed"]
+
+
+def test_fetch_health_counts_repeats_across_micro_batches_once(spark, odd, scratch):
+    log = spark.read.parquet(f"{odd}/fetch_log.parquet")
+    src = os.path.join(scratch, "log")
+    # The same rows arrive twice, in separate files (separate micro-batches).
+    log.coalesce(1).write.parquet(os.path.join(src, "a"))
+    log.coalesce(1).write.parquet(os.path.join(src, "b"))
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    ).parquet(src)
+    changes = jobs.fetch_health(stream)
+    changelog.run_available(changes, f"{scratch}/ch", f"{scratch}/ck")
+    got = jobs.fetch_health_view(changelog.latest(spark, f"{scratch}/ch", ["hour"], changes.schema))
+    assert_same(got, odd, S.STREAM_FETCH_HEALTH_SQL)
