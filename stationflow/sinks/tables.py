@@ -117,6 +117,11 @@ class ReadingsTable:
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, READINGS_TABLE, READINGS_TABLE_COLUMNS)
 
+    def register(self, name: str = "readings") -> str:
+        """Expose the table to SQL in this session (day filters still prune partitions)."""
+        self.read().createOrReplaceTempView(name)
+        return name
+
     def keys_on(self, days: Sequence[dt.date | None]) -> DataFrame:
         """Distinct stored keys of the given days (partition-pruned scan).
 
@@ -196,6 +201,11 @@ class SummaryTable:
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, SUMMARY_TABLE, SUMMARY_TABLE_COLUMNS)
 
+    def register(self, name: str = "daily_summary") -> str:
+        """Expose the table to SQL in this session (day filters still prune partitions)."""
+        self.read().createOrReplaceTempView(name)
+        return name
+
     def _with_ids(self, summary: DataFrame) -> DataFrame:
         return summary.withColumn("id", summary_id()).select(*SUMMARY_TABLE_COLUMNS)
 

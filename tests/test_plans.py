@@ -48,3 +48,12 @@ def test_deduplication_and_summaries_combine_map_side(spark, sf001):
     plan = _plan(R.daily_summary(spark, sf001))
     assert "partial_min(struct(" in plan
     assert "partial_sum(" in plan and "partial_count(" in plan
+
+
+def test_registered_tables_prune_days_in_sql(spark, sf001, scratch):
+    table = ReadingsTable(spark, f"{scratch}/r").create(spark.read.parquet(f"{sf001}/stored_readings.parquet"))
+    name = table.register("readings_under_test")
+    df = spark.sql(f"SELECT city, count(*) AS n FROM {name} WHERE ingested_date = DATE'2026-03-05' GROUP BY city")
+    assert "PartitionFilters" in _plan(df) and "2026-03-05" in _plan(df)
+    expected = table.read().filter(F.col("ingested_date") == "2026-03-05").count()
+    assert sum(r["n"] for r in df.collect()) == expected
