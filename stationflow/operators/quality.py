@@ -191,3 +191,32 @@ def reconcile_summaries(fresh: DataFrame, stored: DataFrame, measures: Sequence[
         F.col("id").alias("stored_id"),
     )
     return out.filter(F.col("status").isNotNull())
+
+
+class MissingFieldsError(RuntimeError):
+    """Replies lack required fields; nothing was written."""
+
+
+def enforce_required_fields(flat: DataFrame, mode: str = "keep", quarantine: str | None = None) -> DataFrame:
+    """Apply a policy to flat rows lacking required fields.
+
+    ``keep`` passes every row on (missing values stay null and cleaning drops
+    what it must); ``quarantine`` writes the incomplete rows, with the list of
+    missing fields, to ``quarantine`` and returns the rest; ``raise`` stops
+    with an error when any row is incomplete.
+    """
+    if mode == "keep":
+        return flat
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FLAT])
+    tagged = flat.withColumn("missing_fields", F.filter(names, lambda x: x.isNotNull()))
+    incomplete = F.size("missing_fields") > 0
+    if mode == "raise":
+        if tagged.filter(incomplete).limit(1).count():
+            raise MissingFieldsError("replies lack required fields; see missing_fields for details")
+        return flat
+    if mode == "quarantine":
+        if not quarantine:
+            raise ValueError("quarantine mode needs a quarantine path")
+        tagged.filter(incomplete).write.mode("append").parquet(quarantine)
+        return tagged.filter(~incomplete).drop("missing_fields")
+    raise ValueError(f"mode must be 'keep', 'quarantine' or 'raise', not {mode!r}")

@@ -166,3 +166,16 @@ def test_quarantines_are_written(spark, odd, scratch):
         f for f, r in stats.items() if r["status"] == "invalid"
     }
     assert sum(1 for r in q if r["reason"] != "invalid_file") == sum(r["corrupt"] for r in stats.values())
+
+
+def test_required_field_policies(spark, odd, scratch):
+    from stationflow.operators.quality import MissingFieldsError, enforce_required_fields
+
+    flat = P.flatten_payloads(spark, odd)
+    assert enforce_required_fields(flat).count() == flat.count()
+    kept = enforce_required_fields(flat, "quarantine", f"{scratch}/q")
+    held = spark.read.parquet(f"{scratch}/q")
+    assert kept.count() + held.count() == flat.count()
+    assert held.count() == P.missing_fields(spark, odd).count() > 0
+    with pytest.raises(MissingFieldsError):
+        enforce_required_fields(flat, "raise")
