@@ -206,3 +206,25 @@ def unresolved_request_keys(stations: DataFrame, fetch_log: DataFrame) -> DataFr
             "last_error",
         )
     )
+
+
+def silent_stations(stations: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """Per enabled station: its last usable reply and the hours since then up to
+    the last fetch in the log (null when it never had a usable reply).
+
+    Usable replies are reduced per request key in one aggregation; the log's
+    end time is a single value, read once and used as a literal.
+    """
+    ts = parse_iso_ntz(F.col("extracted_at"))
+    end = fetch_log.select(F.max(ts)).first()[0]
+    parsed = parse_json_reply(F.col("body"))
+    usable = successful(fetch_log) & corrupt_reason(F.col("body"), parsed).isNull()
+    last = fetch_log.filter(usable).groupBy("request_key").agg(F.max(ts).alias("last_usable_at"))
+    enabled = stations.filter(F.col("enabled")).select("station_id", "request_key")
+    if end is None:
+        hours = F.lit(None).cast("double")
+    else:
+        hours = F.timestamp_diff("MICROSECOND", F.col("last_usable_at"), F.lit(end)).cast("double") / F.lit(3.6e9)
+    return enabled.join(last, "request_key", "left").select(
+        "station_id", "request_key", "last_usable_at", hours.alias("hours_silent")
+    )

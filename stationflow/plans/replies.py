@@ -237,6 +237,11 @@ def unresolved_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetchlog.unresolved_request_keys(read_table(spark, data_dir, "stations"), _fetch_log(spark, data_dir))
 
 
+def silent_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours since each enabled station's last usable reply, up to the end of the log."""
+    return fetchlog.silent_stations(read_table(spark, data_dir, "stations"), _fetch_log(spark, data_dir))
+
+
 # -- raw JSON-array archive files ---------------------------------------------
 
 def archive_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:

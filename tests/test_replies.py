@@ -179,3 +179,31 @@ def test_required_field_policies(spark, odd, scratch):
     assert held.count() == P.missing_fields(spark, odd).count() > 0
     with pytest.raises(MissingFieldsError):
         enforce_required_fields(flat, "raise")
+
+
+def test_silent_stations_match_plain_python(spark, odd):
+    import datetime as dt
+
+    def parse(t):
+        try:
+            return dt.datetime.fromisoformat(t.strip().rstrip("Z"))
+        except (ValueError, AttributeError):
+            return None
+
+    log = _log(spark, odd)
+    times = [parse(r["extracted_at"]) for r in log]
+    end = max(t for t in times if t is not None)
+    last = {}
+    for r, t in zip(log, times):
+        if _ok(r) and brute.classify(r["body"])[0] is None and t is not None:
+            last[r["request_key"]] = max(last.get(r["request_key"], t), t)
+    stations = spark.read.parquet(f"{odd}/stations.parquet").collect()
+    expected = {
+        s["station_id"]: (last.get(s["request_key"]), None if s["request_key"] not in last else (end - last[s["request_key"]]).total_seconds() / 3600)
+        for s in stations if s["enabled"]
+    }
+    got = {r["station_id"]: (r["last_usable_at"], r["hours_silent"]) for r in P.silent_stations(spark, odd).collect()}
+    assert set(got) == set(expected)
+    for k, (ts, h) in expected.items():
+        assert got[k][0] == ts
+        assert (h is None and got[k][1] is None) or abs(got[k][1] - h) < 1e-9
