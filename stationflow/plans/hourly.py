@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from stationflow.sinks.archive import archive_runs, existing_runs, read_archive
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sinks.workspace import shared_root
 from stationflow.sources.fetch import Reply, fetch_by_key, utc_now_iso
-from stationflow.sources.replies import flat_from_fetch_log, quarantined_replies
+from stationflow.sources.replies import flat_from_fetch_log, parse_fetch_bodies, quarantined_replies
 
 
 def hourly_run(
@@ -41,7 +42,7 @@ def hourly_run(
     clock: Callable[[], str] = utc_now_iso,
     parallelism: int | None = None,
 ) -> DataFrame:
-    """Run one hour's job; returns the run's request metrics."""
+    """Run one hour's job; returns the run's report (see ``run_report``)."""
     shared_root(spark)
     if not existing_runs(spark, archive_root, [run_id]):
         fetched = fetch_by_key(keys, transport, run_id, clock, parallelism).checkpoint(eager=True)
@@ -51,5 +52,31 @@ def hourly_run(
     replies = read_archive(spark, archive_root).filter(F.col("run_id") == run_id)
     quarantined_replies(replies).write.mode("overwrite").parquet(f"{archive_root}/_quarantine/run_id={run_id}")
     flat = flat_from_fetch_log(replies).drop("request_key")
-    load_batch(readings, summary, cleaning.clean_readings(flat), checks=True, conform=True)
-    return fetch_run_metrics(replies)
+    batch = cleaning.clean_readings(flat).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = load_batch(readings, summary, batch, checks=True, conform=True)
+        return run_report(spark, replies, batch.count(), readings.last_appended, len(days))
+    finally:
+        batch.unpersist()
+
+
+def run_report(spark: SparkSession, replies: DataFrame, clean_rows: int, added: int, days: int) -> DataFrame:
+    """One row per run: distinct requests and failures, usable and quarantined
+    replies, readings added, clean keys skipped as already stored, and days
+    rebuilt. The counts of the load come in as numbers already known."""
+    parsed = parse_fetch_bodies(replies)
+    counts = parsed.groupBy("run_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+    )
+    metrics = fetch_run_metrics(replies).select("run_id", "requests", "failed")
+    return metrics.join(counts, "run_id", "left").select(
+        "run_id",
+        "requests",
+        "failed",
+        F.coalesce("usable", F.lit(0)).alias("usable"),
+        F.coalesce("quarantined", F.lit(0)).alias("quarantined"),
+        F.lit(added).cast("long").alias("readings_added"),
+        F.lit(clean_rows - added).cast("long").alias("keys_skipped"),
+        F.lit(days).cast("int").alias("days_rebuilt"),
+    )

@@ -104,6 +104,7 @@ class ReadingsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.last_appended = 0
 
     def create(self, rows: DataFrame | None = None) -> "ReadingsTable":
         """Create the table if absent, optionally from existing rows (which keep their ids)."""
@@ -144,8 +145,15 @@ class ReadingsTable:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             days = touched_days(batch) if days is None else list(days)
+            self.last_appended = 0
             if days:
-                _write_days(self._new_rows(batch, days), self.path, "append", READING_KEY)
+                # The new rows are computed once: counted, then written.
+                rows = self._new_rows(batch, days).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    self.last_appended = rows.count()
+                    _write_days(rows, self.path, "append", READING_KEY)
+                finally:
+                    rows.unpersist()
             return days
         finally:
             batch.unpersist()

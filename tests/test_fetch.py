@@ -54,15 +54,17 @@ def test_hourly_run_loads_good_keys(spark, scratch):
     readings = ReadingsTable(spark, f"{scratch}/r").create()
     summary = SummaryTable(spark, f"{scratch}/s").create()
     keys = _keys(spark, ["alpha", "beta ", "bad1"])
-    metrics = hourly_run(spark, keys, FakeTransport(), readings, summary, f"{scratch}/a", "R1", Clock())
-    (m,) = metrics.collect()
-    assert (m["requests"], m["succeeded"], m["failed"]) == (3, 2, 1)
+    report = hourly_run(spark, keys, FakeTransport(), readings, summary, f"{scratch}/a", "R1", Clock())
+    (m,) = report.collect()
+    assert (m["requests"], m["failed"], m["usable"], m["quarantined"]) == (3, 1, 2, 0)
+    assert (m["readings_added"], m["keys_skipped"], m["days_rebuilt"]) == (2, 0, 1)
     got = readings.read().collect()
     assert sorted(r["city"] for r in got) == ["Alpha", "Beta"]
     assert all(r["temp_c"] == 21.0 and r["wind_category"] == "moderate" and r["is_raining"] for r in got)
     assert summary.read().count() == 2
     # A retry of the same run replays its archive: nothing fetched, nothing added.
-    hourly_run(spark, keys, None, readings, summary, f"{scratch}/a", "R1", Clock())
+    (again,) = hourly_run(spark, keys, None, readings, summary, f"{scratch}/a", "R1", Clock()).collect()
+    assert (again["readings_added"], again["keys_skipped"]) == (0, 2)
     assert readings.read().count() == 2
     assert read_archive(spark, f"{scratch}/a").count() == 3
 
