@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import cleaning
 from stationflow.operators.fetchlog import fetch_run_metrics, require_success
 from stationflow.sinks.archive import archive_runs, existing_runs, read_archive
-from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
+from stationflow.sinks.tables import ReadingsTable, SummaryTable, computed_once, load_batch
 from stationflow.sinks.workspace import shared_root
 from stationflow.sources.fetch import Reply, fetch_by_key, utc_now_iso
 from stationflow.sources.replies import flat_from_fetch_log, parse_fetch_bodies, quarantined_replies
@@ -52,12 +51,10 @@ def hourly_run(
     replies = read_archive(spark, archive_root).filter(F.col("run_id") == run_id)
     quarantined_replies(replies).write.mode("overwrite").parquet(f"{archive_root}/_quarantine/run_id={run_id}")
     flat = flat_from_fetch_log(replies).drop("request_key")
-    batch = cleaning.clean_readings(flat).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with computed_once(cleaning.clean_readings(flat)) as batch:
+        clean_rows = batch.count()
         days = load_batch(readings, summary, batch, checks=True, conform=True)
-        return run_report(spark, replies, batch.count(), readings.last_appended, len(days))
-    finally:
-        batch.unpersist()
+        return run_report(spark, replies, clean_rows, readings.last_appended, len(days))
 
 
 def run_report(spark: SparkSession, replies: DataFrame, clean_rows: int, added: int, days: int) -> DataFrame:

@@ -14,7 +14,8 @@ crash between the two writes still rebuilds the summary.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -88,6 +89,20 @@ def _write_days(
     writer.parquet(path)
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """Persist ``df`` for the block, unless a caller already did; only what
+    this block persisted is released at its end."""
+    mine = not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    if mine:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        if mine:
+            df.unpersist()
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -142,26 +157,19 @@ class ReadingsTable:
         A re-run of the same batch appends nothing. Stored rows are never
         rewritten.
         """
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with computed_once(batch):
             days = touched_days(batch) if days is None else list(days)
             self.last_appended = 0
             if days:
                 # The new rows are computed once: counted, then written.
-                rows = self._new_rows(batch, days).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
+                with computed_once(self._new_rows(batch, days)) as rows:
                     self.last_appended = rows.count()
                     _write_days(rows, self.path, "append", READING_KEY)
-                finally:
-                    rows.unpersist()
             return days
-        finally:
-            batch.unpersist()
 
     def append_strict(self, batch: DataFrame) -> list:
         """Append the whole batch, or raise before writing if any key is already stored."""
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with computed_once(batch):
             days = touched_days(batch)
             if days:
                 stored = self.keys_on(days)
@@ -171,8 +179,6 @@ class ReadingsTable:
                 rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
                 _write_days(rows, self.path, "append", READING_KEY)
             return days
-        finally:
-            batch.unpersist()
 
     def compact(self, days: Sequence[dt.date | None]) -> None:
         """Rewrite the given days into few, key-sorted files; rows and ids unchanged.
@@ -275,8 +281,7 @@ def load_batch(
     if on_conflict not in ("ignore", "error"):
         raise ValueError(f"on_conflict must be 'ignore' or 'error', not {on_conflict!r}")
     # The batch feeds the checks, the day list and the write: compute it once.
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with computed_once(batch):
         if checks:
             require_checks(batch)
         if conform:
@@ -287,5 +292,3 @@ def load_batch(
             days = readings.append_strict(batch)
         summary.replace_days(readings.read(), days)
         return days
-    finally:
-        batch.unpersist()
