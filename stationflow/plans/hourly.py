@@ -53,7 +53,7 @@ def hourly_run(
     flat = flat_from_fetch_log(replies).drop("request_key")
     with computed_once(cleaning.clean_readings(flat)) as batch:
         clean_rows = batch.count()
-        days = load_batch(readings, summary, batch, checks=True, conform=True)
+        days = load_batch(readings, summary, batch, checks=True, conform=True, count=True)
         return run_report(spark, replies, clean_rows, readings.last_appended, len(days))
 
 

@@ -151,20 +151,25 @@ class ReadingsTable:
         fresh = batch.join(stored, _null_safe_keys(batch, stored, READING_KEY), "left_anti")
         return fresh.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
 
-    def append_new(self, batch: DataFrame, days: Sequence[dt.date | None] | None = None) -> list:
+    def append_new(
+        self, batch: DataFrame, days: Sequence[dt.date | None] | None = None, count: bool = False
+    ) -> list:
         """Append the batch rows whose key is not stored yet; returns the batch's days.
 
         A re-run of the same batch appends nothing. Stored rows are never
-        rewritten.
+        rewritten. With ``count`` the number of appended rows is kept in
+        ``last_appended`` (the new rows are then computed once, counted and
+        written).
         """
         with computed_once(batch):
             days = touched_days(batch) if days is None else list(days)
             self.last_appended = 0
-            if days:
-                # The new rows are computed once: counted, then written.
+            if days and count:
                 with computed_once(self._new_rows(batch, days)) as rows:
                     self.last_appended = rows.count()
                     _write_days(rows, self.path, "append", READING_KEY)
+            elif days:
+                _write_days(self._new_rows(batch, days), self.path, "append", READING_KEY)
             return days
 
     def append_strict(self, batch: DataFrame) -> list:
@@ -270,13 +275,15 @@ def load_batch(
     on_conflict: str = "ignore",
     checks: bool = False,
     conform: bool = False,
+    count: bool = False,
 ) -> list:
     """Load clean readings, then rebuild the summaries of every day they touch.
 
     ``on_conflict='ignore'`` skips keys already stored (a re-run changes
     nothing); ``'error'`` raises before writing if any key is stored. With
     ``checks`` the pre-load checks run first and a failure writes nothing;
-    with ``conform`` values that do not fit the stored types stop the load.
+    with ``conform`` values that do not fit the stored types stop the load;
+    with ``count`` the readings table records how many rows were appended.
     """
     if on_conflict not in ("ignore", "error"):
         raise ValueError(f"on_conflict must be 'ignore' or 'error', not {on_conflict!r}")
@@ -287,7 +294,7 @@ def load_batch(
         if conform:
             require_conforming(batch)
         if on_conflict == "ignore":
-            days = readings.append_new(batch)
+            days = readings.append_new(batch, count=count)
         else:
             days = readings.append_strict(batch)
         summary.replace_days(readings.read(), days)
