@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import bytebpe, decontaminate, language, simhash, tokencount, tokenfiles
+from stationflow.llm import bytebpe, chat, decontaminate, language, pagetree, sharding, simhash, tokencount, tokenfiles, vptree
 from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources.tables import table_path
 
@@ -61,3 +61,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the passage."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight shards of equal numbers, equal texts together."""
+    return sharding.balanced_shards(_table(spark, data_dir, "documents"), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vptree.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20, relax=1.5)
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that is no beginning of a longer one, rendered as text."""
+    return chat.collapse_snapshots(_table(spark, data_dir, "conversations"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return pagetree.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

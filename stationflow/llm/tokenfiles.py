@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from tokenizers import Tokenizer
 from stationflow.llm import pretokens
 
 #: Words and parts of words a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 #: Contractions, words, single digits and runs of other signs: the word-end vocabularies' split pattern.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -81,6 +82,12 @@ def _packed(ids) -> bytes:
     return array("i", ids).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that a word is not encoded again in each."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -96,8 +103,8 @@ def write_token_files(
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, first = WordEncoder(tokenizer_json.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        encoder, number, first = _loaded(tokenizer_json.value), TaskContext.get().partitionId(), 0
+        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, len(whole), 1000)):
             ids = [encoder.encode(text.as_py() or "") + _packed([end_id]) for text in batch.column("text")]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             yield pa.RecordBatch.from_arrays(
@@ -135,7 +142,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("file_no").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_no", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return rows.join(starts, "file_no").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+    # one row for each file, so small enough to send to every task
+    return rows.join(F.broadcast(starts), "file_no").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
 def crc32_of_ids(ids: Column) -> Column:
