@@ -1,6 +1,7 @@
 """Count a corpus's tokens without tokenizing it document by document.
 
-Most words of a corpus repeat. Documents are cut into pre-tokens, and each
+Most words of a corpus repeat. Documents are cut into pre-tokens. Those that are
+a single piece of the vocabulary are known to count one. For the others each
 block of documents keeps one row per distinct pre-token with the documents it
 occurs in. The rows of a pre-token meet in one partition, where the tokenizer
 counts its pieces once and the count is added to every occurrence. No token ids
@@ -13,6 +14,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,49 +29,70 @@ from stationflow.llm import pretokens
 BLOCK_DOCS = 4096
 BLOCK_BYTES = 8 << 20
 #: Blocks whose sums a task holds at a time.
-OPEN_BLOCKS = 512
+OPEN_BLOCKS = 64
 
 
-def _occurrences(special: list[str]):
-    """Rows for each block: its documents (no pre-token), and its distinct pre-tokens with a document number per occurrence."""
+@lru_cache(maxsize=1)
+def _loaded(tokenizer_json: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def single_pieces(tokenizer: Tokenizer) -> frozenset[str]:
+    """The texts of the vocabulary that the tokenizer leaves whole; as many as it has entries at most."""
+    texts = [t for k in range(tokenizer.get_vocab_size()) if "\ufffd" not in (t := tokenizer.decode([k], skip_special_tokens=False))]
+    return frozenset(t for t, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True) if len(e) == 1)
+
+
+def _occurrences(special: list[str], single):
+    """Rows for each block: its documents (no pre-token) with the tokens known so far, and its
+    other distinct pre-tokens with a document number per occurrence."""
     apart = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-    names = ["block", "pretoken", "docs", "doc_id", "n_bytes"]
+    names = ["block", "pretoken", "docs", "doc_id", "n_bytes", "known"]
 
-    def close(block, words, ids, sizes, id_type):
+    def close(block, words, ids, sizes, known, id_type):
         n = len(sizes)
         numbers = pa.array(range(n), pa.int16())
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block] * n, pa.int64()), pa.nulls(n, pa.string()), pa.ListArray.from_arrays(pa.array(range(n + 1), pa.int32()), numbers), pa.array(ids, id_type), pa.array(sizes, pa.int64())],
+            [pa.array([block] * n, pa.int64()), pa.nulls(n, pa.string()), pa.ListArray.from_arrays(pa.array(range(n + 1), pa.int32()), numbers), pa.array(ids, id_type), pa.array(sizes, pa.int64()), pa.array(known, pa.int64())],
             names,
         )
         spelled = list(words)
-        for first in range(0, len(spelled), 1 << 16):
-            part = spelled[first : first + (1 << 16)]
+        for first in range(0, len(spelled), 1 << 14):
+            part = spelled[first : first + (1 << 14)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(part), pa.int64()), pa.array(part, pa.string()), pa.array([words[w] for w in part], pa.list_(pa.int16())), pa.nulls(len(part), id_type), pa.nulls(len(part), pa.int64())],
+                [pa.array([block] * len(part), pa.int64()), pa.array(part, pa.string()), pa.array([words[w] for w in part], pa.list_(pa.int16())), pa.nulls(len(part), id_type), pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.int64())],
                 names,
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = TaskContext.get().partitionId() << 32, 0
-        words, ids, sizes, id_type = defaultdict(list), [], [], pa.int64()
+        words, ids, sizes, known = defaultdict(list), [], [], []
+        id_type, whole = pa.int64(), single.value
         for batch in batches:
             id_type = batch.column(0).type
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
                 text, number = text.as_py() or "", len(sizes)
+                one = 0
                 parts = apart.split(text) if apart and apart.search(text) else [text]
                 for k, part in enumerate(parts):
                     for word in [part] if k % 2 else pretokens.split(part):
-                        words[word].append(number)
+                        if word in whole:
+                            one += 1
+                        else:
+                            words[word].append(number)
+                known.append(one)
                 ids.append(doc_id.as_py())
                 sizes.append(len(text.encode()))
                 held += sizes[-1]
                 if len(sizes) == BLOCK_DOCS or held >= BLOCK_BYTES:
-                    yield from close(block, words, ids, sizes, id_type)
+                    yield from close(block, words, ids, sizes, known, id_type)
                     block, held = block + 1, 0
-                    words, ids, sizes = defaultdict(list), [], []
+                    words, ids, sizes, known = defaultdict(list), [], [], []
         if sizes:
-            yield from close(block, words, ids, sizes, id_type)
+            yield from close(block, words, ids, sizes, known, id_type)
 
     return run
 
@@ -86,9 +109,7 @@ def _counted(tokenizer_json, id_type: pa.DataType):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _loaded(tokenizer_json.value)
         pieces: dict[str, int] = {}
         slots: dict[int, int] = {}
         counts = np.zeros(OPEN_BLOCKS * BLOCK_DOCS, np.int64)
@@ -96,7 +117,7 @@ def _counted(tokenizer_json, id_type: pa.DataType):
             whole = batch.filter(batch.column("pretoken").is_null())
             if len(whole):
                 yield pa.RecordBatch.from_arrays(
-                    [whole.column("block"), whole.column("docs").flatten(), pa.array(np.zeros(len(whole), np.int64)), whole.column("doc_id"), whole.column("n_bytes")],
+                    [whole.column("block"), whole.column("docs").flatten(), whole.column("known"), whole.column("doc_id"), whole.column("n_bytes")],
                     ["block", "number", "n_tokens", "doc_id", "n_bytes"],
                 )
             rows = batch.filter(batch.column("pretoken").is_valid())
@@ -139,10 +160,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         text = file.read()
     special = [token["content"] for token in json.loads(text)["added_tokens"]]
     tokenizer_json = docs.sparkSession.sparkContext.broadcast(text)
+    single = docs.sparkSession.sparkContext.broadcast(single_pieces(_loaded(text)))
     kept = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = kept.schema["doc_id"].dataType.simpleString()
     occurrences = kept.mapInArrow(
-        _occurrences(special), f"block long, pretoken string, docs array<smallint>, doc_id {id_type}, n_bytes long"
+        _occurrences(special, single),
+        f"block long, pretoken string, docs array<smallint>, doc_id {id_type}, n_bytes long, known long",
     )
     arrow_id = pa.string() if id_type == "string" else pa.int32() if id_type == "int" else pa.int64()
     by_word = occurrences.repartition(F.coalesce(F.xxhash64("pretoken", F.when(F.col("pretoken").isNull(), F.struct("block", "docs")))))
