@@ -47,35 +47,32 @@ def single_pieces(tokenizer: Tokenizer) -> frozenset[str]:
 
 
 def _occurrences(special: list[str], single):
-    """Rows for each block: its documents (no pre-token) with the tokens known so far, and its
-    other distinct pre-tokens with a document number per occurrence."""
+    """Rows for each block: its other distinct pre-tokens with a document number per occurrence,
+    and one row without a pre-token for its documents and the tokens known so far."""
     apart = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-    names = ["block", "pretoken", "docs", "doc_id", "n_bytes", "known"]
 
     def close(block, words, ids, sizes, known, id_type):
-        n = len(sizes)
-        numbers = pa.array(range(n), pa.int16())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([block] * n, pa.int64()), pa.nulls(n, pa.string()), pa.ListArray.from_arrays(pa.array(range(n + 1), pa.int32()), numbers), pa.array(ids, id_type), pa.array(sizes, pa.int64()), pa.array(known, pa.int64())],
-            names,
-        )
+        numbers, longs = pa.list_(pa.int16()), pa.list_(pa.int64())
+        types = [pa.int64(), pa.string(), numbers, pa.list_(id_type), longs, longs]
+
+        def rows(*columns):
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "pretoken", "docs", "ids", "sizes", "known"])
+
+        yield rows([block], [None], [range(len(sizes))], [ids], [sizes], [known])
         spelled = list(words)
         for first in range(0, len(spelled), 1 << 14):
             part = spelled[first : first + (1 << 14)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(part), pa.int64()), pa.array(part, pa.string()), pa.array([words[w] for w in part], pa.list_(pa.int16())), pa.nulls(len(part), id_type), pa.nulls(len(part), pa.int64()), pa.nulls(len(part), pa.int64())],
-                names,
-            )
+            none = [None] * len(part)
+            yield rows([block] * len(part), part, [words[w] for w in part], none, none, none)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = TaskContext.get().partitionId() << 32, 0
         words, ids, sizes, known = defaultdict(list), [], [], []
-        id_type, whole = pa.int64(), single.value
+        whole = single.value
         for batch in batches:
             id_type = batch.column(0).type
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                text, number = text.as_py() or "", len(sizes)
-                one = 0
+                text, number, one = text.as_py() or "", len(sizes), 0
                 parts = apart.split(text) if apart and apart.search(text) else [text]
                 for k, part in enumerate(parts):
                     for word in [part] if k % 2 else pretokens.split(part):
@@ -83,9 +80,9 @@ def _occurrences(special: list[str], single):
                             one += 1
                         else:
                             words[word].append(number)
-                known.append(one)
                 ids.append(doc_id.as_py())
                 sizes.append(len(text.encode()))
+                known.append(one)
                 held += sizes[-1]
                 if len(sizes) == BLOCK_DOCS or held >= BLOCK_BYTES:
                     yield from close(block, words, ids, sizes, known, id_type)
@@ -97,55 +94,56 @@ def _occurrences(special: list[str], single):
     return run
 
 
-def _counted(tokenizer_json, id_type: pa.DataType):
-    """Partial token counts of documents, from all rows of the pre-tokens in a partition."""
-
-    def sums(slots: dict[int, int], counts: np.ndarray) -> pa.RecordBatch:
-        at = np.flatnonzero(counts)
-        blocks = np.fromiter(slots, np.int64, len(slots))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(blocks[at // BLOCK_DOCS]), pa.array((at % BLOCK_DOCS).astype(np.int16)), pa.array(counts[at]), pa.nulls(len(at), id_type), pa.nulls(len(at), pa.int64())],
-            ["block", "number", "n_tokens", "doc_id", "n_bytes"],
-        )
+def _counted(tokenizer_json):
+    """Sums over the pre-tokens in a partition: for each block the documents they occur in and their tokens there."""
+    names = ["block", "docs", "n_tokens", "ids", "sizes"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(tokenizer_json.value)
         pieces: dict[str, int] = {}
-        slots: dict[int, int] = {}
-        counts = np.zeros(OPEN_BLOCKS * BLOCK_DOCS, np.int64)
+        sums: dict[int, np.ndarray] = {}
+
+        def flush() -> pa.RecordBatch:
+            docs = [np.flatnonzero(s).astype(np.int16) for s in sums.values()]
+            tokens = [s[d] for s, d in zip(sums.values(), docs, strict=True)]
+            columns = [pa.array(list(sums), pa.int64()), pa.array(docs, pa.list_(pa.int16())), pa.array(tokens, pa.list_(pa.int64()))]
+            sums.clear()
+            return pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(docs), t) for t in listed)], names)
+
         for batch in batches:
+            listed = batch.column("ids").type, batch.column("sizes").type
             whole = batch.filter(batch.column("pretoken").is_null())
             if len(whole):
-                yield pa.RecordBatch.from_arrays(
-                    [whole.column("block"), whole.column("docs").flatten(), whole.column("known"), whole.column("doc_id"), whole.column("n_bytes")],
-                    ["block", "number", "n_tokens", "doc_id", "n_bytes"],
-                )
+                yield pa.RecordBatch.from_arrays([whole.column(c) for c in ("block", "docs", "known", "ids", "sizes")], names)
             rows = batch.filter(batch.column("pretoken").is_valid())
             words = rows.column("pretoken").to_pylist()
             new = list(set(words).difference(pieces))
             pieces.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-            per_row = np.fromiter(map(pieces.__getitem__, words), np.int64, len(words))
-            lengths = np.diff(rows.column("docs").offsets.to_numpy())
-            numbers = rows.column("docs").flatten().to_numpy()
-            blocks = rows.column("block").to_numpy()
-            ends = np.cumsum(lengths)
-            distinct, which = np.unique(blocks, return_inverse=True)
-            for first in range(0, len(distinct), OPEN_BLOCKS):
-                part = distinct[first : first + OPEN_BLOCKS].tolist()
-                if len(slots.keys() | part) > OPEN_BLOCKS:
-                    yield sums(slots, counts)
-                    slots, counts[:] = {}, 0
-                own = np.array([slots.setdefault(b, len(slots)) for b in part])
-                mine = np.flatnonzero((which >= first) & (which < first + OPEN_BLOCKS))
-                n = lengths[mine]
-                at = np.repeat(ends[mine] - n - np.cumsum(n) + n, n) + np.arange(n.sum())
-                np.add.at(counts, np.repeat(own[which[mine] - first] * BLOCK_DOCS, n) + numbers[at], np.repeat(per_row[mine], n))
-        if slots:
-            yield sums(slots, counts)
+            docs = rows.column("docs")
+            lengths = np.diff(docs.offsets.to_numpy())
+            tokens = np.repeat(np.fromiter(map(pieces.__getitem__, words), np.int64, len(words)), lengths)
+            blocks, numbers = np.repeat(rows.column("block").to_numpy(), lengths), docs.flatten().to_numpy()
+            for block in np.unique(blocks).tolist():
+                if block not in sums:
+                    if len(sums) == OPEN_BLOCKS:
+                        yield flush()
+                    sums[block] = np.zeros(BLOCK_DOCS, np.int64)
+                own = blocks == block
+                np.add.at(sums[block], numbers[own], tokens[own])
+        if sums:
+            yield flush()
 
     return run
 
 
+def _totals(block: pa.Table) -> pa.Table:
+    """The documents of a block with all their tokens."""
+    docs, tokens, ids, sizes = (block.column(c).combine_chunks().flatten() for c in ("docs", "n_tokens", "ids", "sizes"))
+    total = np.zeros(len(ids), np.int64)
+    np.add.at(total, docs.to_numpy(), tokens.to_numpy())
+    return pa.table({"doc_id": ids, "n_bytes": sizes, "n_tokens": total})
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens``.
 
@@ -159,19 +157,14 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     with open(tokenizer_path, encoding="utf-8") as file:
         text = file.read()
     special = [token["content"] for token in json.loads(text)["added_tokens"]]
-    tokenizer_json = docs.sparkSession.sparkContext.broadcast(text)
-    single = docs.sparkSession.sparkContext.broadcast(single_pieces(_loaded(text)))
+    context = docs.sparkSession.sparkContext
+    tokenizer_json, single = context.broadcast(text), context.broadcast(single_pieces(_loaded(text)))
     kept = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = kept.schema["doc_id"].dataType.simpleString()
+    listed = f"ids array<{id_type}>, sizes array<long>"
     occurrences = kept.mapInArrow(
-        _occurrences(special, single),
-        f"block long, pretoken string, docs array<smallint>, doc_id {id_type}, n_bytes long, known long",
-    )
-    arrow_id = pa.string() if id_type == "string" else pa.int32() if id_type == "int" else pa.int64()
-    by_word = occurrences.repartition(F.coalesce(F.xxhash64("pretoken", F.when(F.col("pretoken").isNull(), F.struct("block", "docs")))))
-    partial = by_word.mapInArrow(
-        _counted(tokenizer_json, arrow_id), f"block long, number smallint, n_tokens long, doc_id {id_type}, n_bytes long"
+        _occurrences(special, single), f"block long, pretoken string, docs array<smallint>, {listed}, known array<long>"
     )
-    return partial.groupBy("block", "number").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")
-    ).select("doc_id", "n_bytes", "n_tokens")
+    by_word = occurrences.repartition(F.coalesce(F.xxhash64("pretoken", F.when(F.col("pretoken").isNull(), F.col("block")))))
+    counted = by_word.mapInArrow(_counted(tokenizer_json), f"block long, docs array<smallint>, n_tokens array<long>, {listed}")
+    return counted.groupBy("block").applyInArrow(_totals, f"doc_id {id_type}, n_bytes long, n_tokens long")
