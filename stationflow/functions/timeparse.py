@@ -32,6 +32,5 @@ def parse_iso_ntz(text: Column) -> Column:
 
 def run_hour(run_id: Column) -> Column:
     """Start hour of a run from its id ``YYYYMMDDTHH...`` (UTC), as TIMESTAMP_NTZ."""
-    return F.try_to_timestamp(F.substring(run_id, 1, 11), F.lit("yyyyMMdd'T'HH")).cast(
-        "timestamp_ntz"
-    )
+    iso = F.regexp_replace(F.substring(run_id, 1, 11), r"^(\d{4})(\d{2})(\d{2})T(\d{2})$", "$1-$2-$3 $4:00:00")
+    return F.when(F.length(iso) == 19, iso.try_cast("timestamp_ntz"))

@@ -26,7 +26,7 @@ from stationflow.operators.fetchlog import fetch_run_metrics, require_success
 from stationflow.sinks.archive import archive_runs, existing_runs, read_archive
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, computed_once, load_batch
 from stationflow.sinks.workspace import shared_root
-from stationflow.sources.fetch import Reply, fetch_by_key, utc_now_iso
+from stationflow.sources.fetch import PARALLEL_REQUESTS, Reply, fetch_by_key, utc_now_iso
 from stationflow.sources.replies import flat_from_fetch_log, parse_fetch_bodies, quarantined_replies
 
 
@@ -39,7 +39,7 @@ def hourly_run(
     archive_root: str,
     run_id: str,
     clock: Callable[[], str] = utc_now_iso,
-    parallelism: int | None = None,
+    parallelism: int = PARALLEL_REQUESTS,
 ) -> DataFrame:
     """Run one hour's job; returns the run's report (see ``run_report``)."""
     shared_root(spark)

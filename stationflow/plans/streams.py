@@ -42,16 +42,16 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run pre-load check results as staged runs arrive."""
     root = fresh_folder(spark, "stream-quality")
     changes = jobs.run_quality(table_stream(spark, data_dir, "staged_readings"))
-    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return jobs.run_quality_view(changelog.latest(spark, f"{root}/changes", ["run_id"], changes.schema))
+    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint", "append")
+    return jobs.run_quality_view(changelog.written(spark, f"{root}/changes", changes.schema))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request success and failure per fetch hour over the reply log as a stream."""
     root = fresh_folder(spark, "stream-health")
     changes = jobs.fetch_health(table_stream(spark, data_dir, "fetch_log"))
-    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
-    return jobs.fetch_health_view(changelog.latest(spark, f"{root}/changes", ["hour"], changes.schema))
+    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint", "append")
+    return jobs.fetch_health_view(changelog.written(spark, f"{root}/changes", changes.schema))
 
 
 STREAM_DEDUP_READINGS_SQL = f"""

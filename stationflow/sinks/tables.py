@@ -127,9 +127,21 @@ class ReadingsTable:
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], READINGS_TABLE)
-        _write_days(rows.select(*READINGS_TABLE_COLUMNS), self.path, "errorifexists", READING_KEY)
+        rows = rows.select(*READINGS_TABLE_COLUMNS)
+        _write_days(rows, self.path, "errorifexists", READING_KEY)
+        astray = rows.filter(~F.col(DAY).eqNullSafe(F.col("extracted_at").cast("date")))
+        astray.select(*READING_KEY).distinct().write.parquet(self.astray_path)
         return self
 
+    @property
+    def astray_path(self) -> str:
+        """Keys of rows the table was created with whose day is not that of their time.
+
+        A lookup by day misses them. Later appends always agree on the day. The
+        leading underscore keeps the folder out of scans of the table.
+        """
+        return f"{self.path}/_keys_on_other_days"
+
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, READINGS_TABLE, READINGS_TABLE_COLUMNS)
 
@@ -139,12 +151,16 @@ class ReadingsTable:
         return name
 
     def keys_on(self, days: Sequence[dt.date | None]) -> DataFrame:
-        """Distinct stored keys of the given days (partition-pruned scan).
+        """Distinct stored keys of the given days (partition-pruned scan), and those filed under another day.
 
         Stored rows may repeat a key; making the keys unique (a partial
         aggregation) keeps a much-repeated key from loading one join task.
         """
-        return self.read().filter(day_filter(days)).select(*READING_KEY).distinct()
+        keys = self.read().filter(day_filter(days)).select(*READING_KEY)
+        schema = keys.schema
+        if _exists(self.spark, self.astray_path, schema):
+            keys = keys.unionByName(self.spark.read.schema(schema).parquet(self.astray_path))
+        return keys.distinct()
 
     def _new_rows(self, batch: DataFrame, days) -> DataFrame:
         stored = self.keys_on(days)

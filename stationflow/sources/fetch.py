@@ -11,11 +11,11 @@ that afterwards.
 from __future__ import annotations
 
 import datetime as dt
-import socket
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.error import HTTPError, URLError
+from http.client import HTTPException
+from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from stationflow.schemas import FETCH_LOG
 
+#: Tasks that send requests, one request at a time each.
+PARALLEL_REQUESTS = 32
+
 FETCH_COLUMNS = [f.name for f in FETCH_LOG.fields]
 
 # Code here runs in Python workers; ship it with the task so executors need
@@ -44,7 +47,9 @@ class HttpTransport:
     """GET ``base_url?q=<key>&appid=<api_key>&units=<units>`` with a timeout.
 
     Errors keep only their class (``HTTPError 404``, ``Timeout``,
-    ``URLError``): the URL carries the key and is never recorded.
+    ``URLError``, ``ConnectionResetError``): the URL carries the key and is
+    never recorded. A connection that drops, a reply cut off or one that is not
+    UTF-8 fails that request alone.
     """
 
     def __init__(self, base_url: str, api_key: str, units: str = "metric", timeout: float = 10.0):
@@ -59,13 +64,14 @@ class HttpTransport:
             with urlopen(url, timeout=self.timeout) as resp:
                 return Reply(resp.status, resp.read().decode("utf-8"), None)
         except HTTPError as err:
-            body = err.read().decode("utf-8", errors="replace") or None
+            try:
+                body = err.read().decode("utf-8", errors="replace") or None
+            except (OSError, HTTPException):
+                body = None
             return Reply(err.code, body, f"HTTPError {err.code}")
-        except (TimeoutError, socket.timeout):
-            return Reply(None, None, "Timeout")
-        except URLError as err:
-            name = "Timeout" if isinstance(err.reason, (TimeoutError, socket.timeout)) else "URLError"
-            return Reply(None, None, name)
+        except (OSError, HTTPException, UnicodeDecodeError) as err:
+            timed_out = isinstance(err, TimeoutError) or isinstance(getattr(err, "reason", None), TimeoutError)
+            return Reply(None, None, "Timeout" if timed_out else type(err).__name__)
 
 
 def utc_now_iso() -> str:
@@ -83,16 +89,14 @@ def fetch_by_key(
     transport: Callable[[str], Reply],
     run_id: str,
     clock: Callable[[], str] = utc_now_iso,
-    parallelism: int | None = None,
+    parallelism: int = PARALLEL_REQUESTS,
 ) -> DataFrame:
     """One request per distinct ``request_key``; rows shaped like the request log.
 
     ``parallelism`` sets the number of tasks, which bounds the requests in
     flight at once.
     """
-    wanted = keys.select("request_key").filter(F.col("request_key").isNotNull()).distinct()
-    if parallelism:
-        wanted = wanted.repartition(parallelism)
+    wanted = keys.select("request_key").filter(F.col("request_key").isNotNull()).distinct().repartition(parallelism)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

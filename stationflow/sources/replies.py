@@ -3,42 +3,92 @@ nested observation shape, into flat observations.
 
 Bodies are parsed with the declared reply schema and a corrupt-record
 column. A body that is not valid JSON, or that holds a value of the wrong
-JSON type in a declared field (text where a number is declared, a fraction
-in an integer field), is marked corrupt; missing keys, explicit nulls and
-unknown fields are not. A whole number in a double field reads as a double.
+JSON type in a declared field (text where a number is declared, a number
+where text is, a fraction in an integer field), is marked corrupt; missing
+keys, explicit nulls and unknown fields are not. A whole number in a double
+field reads as a double.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from stationflow.schemas import REPLY, STAMPED_REPLY
 
 CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
 
 
-def with_corrupt_field(schema: StructType) -> StructType:
-    return StructType(schema.fields + [StructField(CORRUPT, StringType(), True)])
+def parse_json_reply(text: Column, schema: StructType = REPLY) -> Column:
+    """JSON text -> a struct that ``reply_of`` and ``corrupt_reason`` read.
 
+    The text is parsed as the only element of an array, so that anything after
+    the reply makes the whole invalid instead of being ignored.
+    """
+    alone = StructType([StructField("only", ArrayType(schema)), StructField(CORRUPT, StringType())])
+    return F.from_json(F.concat(F.lit('{"only":['), text, F.lit("]}")), alone, JSON_OPTIONS)
+
+
+def reply_of(parsed: Column) -> Column:
+    return F.get(parsed["only"], 0)
+
+
+def json_values(text: Column, kind: str = "string") -> Column:
+    """The JSON values that a text holds one after the other, or null if it is not valid JSON."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
+
+
+def _text_fields(kind: DataType) -> DataType | None:
+    """The part of a schema that is declared as text, open to any type."""
+    if isinstance(kind, StringType):
+        return VariantType()
+    if isinstance(kind, ArrayType):
+        inner = _text_fields(kind.elementType)
+        return inner and ArrayType(inner)
+    if isinstance(kind, StructType):
+        fields = [StructField(f.name, inner) for f in kind.fields if (inner := _text_fields(f.dataType))]
+        return StructType(fields) if fields else None
+    return None
 
-def parse_json_reply(text: Column, schema: StructType = REPLY) -> Column:
-    """JSON text -> reply struct with a ``_corrupt_record`` field set when the
-    text is not valid or holds a wrongly typed declared field."""
-    return F.from_json(text, with_corrupt_field(schema), JSON_OPTIONS)
+
+def _holds_other_than_text(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        found = F.exists(value, lambda v: _holds_other_than_text(v, kind.elementType))
+    elif isinstance(kind, StructType):
+        found = F.lit(False)
+        for f in kind.fields:
+            found = found | _holds_other_than_text(value[f.name], f.dataType)
+    else:
+        found = ~F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.coalesce(found, F.lit(False))
+
+
+#: A key of a text field with a value that is neither text nor null; "main" also names an object.
+SUSPECT = r'"(?:name|base|country|description|icon|_extracted_at)"\s*+:\s*+(?!"|null)|"main"\s*+:\s*+(?!"|null|\{)'
+
+
+def wrong_text(text: Column, parsed: Column) -> Column:
+    """Whether a field declared as text holds something else, which parsing would turn into text.
+
+    Only replies that look like it are parsed again.
+    """
+    open_schema = _text_fields(STAMPED_REPLY)
+    objects = F.exists(reply_of(parsed)["weather"], lambda w: w["main"].startswith("{"))
+    checked = _holds_other_than_text(F.from_json(text, open_schema), open_schema)
+    return F.when(text.rlike(SUSPECT) | F.coalesce(objects, F.lit(False)), checked).otherwise(F.lit(False))
 
 
 def corrupt_reason(text: Column, parsed: Column) -> Column:
     """'invalid_json', 'wrong_type' or null for a good reply.
 
-    The second, schema-free parse only runs on rows already marked corrupt.
+    Whether a text is valid JSON is only asked for rows already known to be corrupt.
     """
-    bad = parsed.isNull() | parsed[CORRUPT].isNotNull()
-    return F.when(
-        bad,
-        F.when(F.try_parse_json(text).isNull(), F.lit("invalid_json")).otherwise(F.lit("wrong_type")),
+    bad = parsed[CORRUPT].isNotNull() | reply_of(parsed).isNull() | (F.size(parsed["only"]) != 1)
+    valid = F.coalesce(F.size(json_values(text)) == 1, F.lit(False))
+    return F.when(F.coalesce(bad, F.lit(True)), F.when(valid, F.lit("wrong_type")).otherwise(F.lit("invalid_json"))).when(
+        wrong_text(text, parsed), F.lit("wrong_type")
     )
 
 
@@ -79,11 +129,12 @@ def successful(fetch_log: DataFrame) -> Column:
 
 def parse_fetch_bodies(fetch_log: DataFrame) -> DataFrame:
     """Successful fetch_log rows with ``_reply`` (parsed) and ``reason`` (null when good)."""
-    parsed = parse_json_reply(F.col("body"))
     return (
         fetch_log.filter(successful(fetch_log))
-        .withColumn("_reply", parsed)
-        .withColumn("reason", corrupt_reason(F.col("body"), F.col("_reply")))
+        .withColumn("_parsed", parse_json_reply(F.col("body")))
+        .withColumn("reason", corrupt_reason(F.col("body"), F.col("_parsed")))
+        .withColumn("_reply", reply_of(F.col("_parsed")))
+        .drop("_parsed")
     )
 
 
@@ -128,9 +179,10 @@ def read_array_files(spark, path: str) -> DataFrame:
 def split_archive(files: DataFrame) -> DataFrame:
     """Add ``_elements`` (array of element JSON texts, null when the content is
     not a valid JSON array) and ``status`` ('ok', 'empty' or 'invalid')."""
-    elements = F.from_json(F.col("content"), "array<string>")
-    valid = F.try_parse_json(F.col("content")).isNotNull() & elements.isNotNull()
-    return files.withColumn("_elements", F.when(valid, elements)).withColumn(
+    values = json_values(F.col("content"), "array<string>")
+    return files.withColumn("_values", values).withColumn(
+        "_elements", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))
+    ).drop("_values").withColumn(
         "status",
         F.when(F.col("_elements").isNull(), F.lit("invalid"))
         .when(F.size("_elements") == 0, F.lit("empty"))
@@ -145,8 +197,8 @@ def archive_file_stats(files: DataFrame) -> DataFrame:
     explode or shuffle is needed.
     """
     split = split_archive(files)
-    parsed = F.transform("_elements", lambda e: parse_json_reply(e, STAMPED_REPLY))
-    corrupt = F.size(F.filter(parsed, lambda r: r[CORRUPT].isNotNull() | r.isNull()))
+    parsed = F.transform("_elements", lambda e: F.struct(e.alias("text"), parse_json_reply(e, STAMPED_REPLY).alias("parsed")))
+    corrupt = F.size(F.filter(parsed, lambda r: corrupt_reason(r["text"], r["parsed"]).isNotNull()))
     ok = F.col("status") == "ok"
     return split.select(
         "file_name",
@@ -164,9 +216,11 @@ def archive_elements(files: DataFrame) -> DataFrame:
     exploded = split.select(
         "file_name", "run_id", F.posexplode("_elements").alias("position", "_text")
     )
-    parsed = parse_json_reply(F.col("_text"), STAMPED_REPLY)
-    return exploded.withColumn("_reply", parsed).withColumn(
-        "reason", corrupt_reason(F.col("_text"), F.col("_reply"))
+    return (
+        exploded.withColumn("_parsed", parse_json_reply(F.col("_text"), STAMPED_REPLY))
+        .withColumn("reason", corrupt_reason(F.col("_text"), F.col("_parsed")))
+        .withColumn("_reply", reply_of(F.col("_parsed")))
+        .drop("_parsed")
     )
 
 

@@ -25,9 +25,8 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """The last written row of every group in a changelog of rows shaped
-    like ``schema`` (no rows when the stream never produced a batch)."""
+def written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of a changelog with their ``batch`` (none when the stream never produced one)."""
     full = StructType(schema.fields + [StructField(BATCH, LongType(), True)])
     try:
         log = spark.read.schema(full).parquet(path)
@@ -35,6 +34,12 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructTy
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         log = spark.createDataFrame([], full)
+    return log
+
+
+def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The last written row of every group in a changelog of rows shaped like ``schema``."""
+    log = written(spark, path, schema)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     pick = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
     return log.groupBy(*keys).agg(pick).select(*keys, "_v.*")

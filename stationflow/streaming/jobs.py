@@ -88,63 +88,53 @@ def deduped_readings_view(changes: DataFrame) -> DataFrame:
     return cleaning.add_derived(changes).select(*READING_COLUMNS)
 
 
-def run_quality(staged: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Update-mode stream of per-run check totals over each run's clean rows.
+def run_quality(staged: DataFrame) -> DataFrame:
+    """Rounded staged rows as they arrive, each with whether it is ``complete``.
 
-    Keys are de-duplicated within a run; state is kept per run until the
-    watermark on the run's hour passes it. Incomplete rows only make the run
-    appear (with zero clean rows).
+    Nothing is kept in stream state and nothing is too late: the rows go to a
+    changelog, from which ``run_quality_view`` takes each run's totals.
     """
-    run_ts = F.try_to_timestamp(F.substring("run_id", 1, 11), F.lit("yyyyMMdd'T'HH"))
-    rows = cleaning.round_measures(cleaning.parse_times(staged)).withColumns(
-        {"_complete": cleaning.complete_rows(), "_run_ts": run_ts}
+    return cleaning.round_measures(cleaning.parse_times(staged)).withColumn("complete", cleaning.complete_rows())
+
+
+def run_quality_view(rows: DataFrame) -> DataFrame:
+    """Check totals per run. Keys are de-duplicated within a run (the smallest
+    row by value stays); incomplete rows only make the run appear."""
+    values = [c for c in rows.columns if c not in ("run_id", "city", "extracted_at", "complete", "batch")]
+    kept = rows.groupBy("run_id", "complete", "city", "extracted_at").agg(F.min(F.struct(*values)).alias("_row"))
+    h, complete = F.col("_row.humidity"), F.col("complete")
+    totals = kept.groupBy("run_id").agg(
+        F.count_if(complete).alias("rows"),
+        F.count_if(complete & F.col("_row.temp_c").isNull()).alias("null_temp"),
+        F.count_if(complete & (h.isNull() | ~h.between(0, 100))).alias("humidity_out_of_range"),
     )
-    h = F.col("humidity")
-    complete = F.col("_complete")
-    return (
-        rows.withWatermark("_run_ts", delay)
-        .dropDuplicates(["run_id", "_run_ts", "_complete", "city", "extracted_at"])
-        .groupBy("run_id", "_run_ts")
-        .agg(
-            F.count_if(complete).alias("rows"),
-            F.count_if(complete & F.col("temp_c").isNull()).alias("null_temp"),
-            F.count_if(complete & (h.isNull() | ~h.between(0, 100))).alias("humidity_out_of_range"),
-        )
-        .drop("_run_ts")
-    )
-
-
-def run_quality_view(changes: DataFrame) -> DataFrame:
     passed = (F.col("rows") > 0) & (F.col("null_temp") == 0) & (F.col("humidity_out_of_range") == 0)
-    return changes.select("run_id", "rows", "null_temp", "humidity_out_of_range", passed.alias("passed"))
+    return totals.withColumn("passed", passed)
 
 
-def fetch_health(requests: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Update-mode stream of requests, failures and timeouts per fetch hour.
+def fetch_health(requests: DataFrame) -> DataFrame:
+    """What counts of each request as it arrives: its hour, a digest of the whole
+    row, and whether it failed or timed out.
 
-    Exact repeated rows count once (de-duplicated within the watermark);
-    rows whose time does not parse count under a null hour.
+    Nothing is kept in stream state and nothing is too late: the rows go to a
+    changelog, from which ``fetch_health_view`` takes each hour's totals.
     """
-    ts = parse_iso_ntz(F.col("extracted_at"))
-    rows = requests.withColumns({"hour": F.date_trunc("hour", ts).cast("timestamp_ntz"), EVENT: as_instant(ts)})
-    cols = list(requests.columns)
-    return (
-        rows.withWatermark(EVENT, delay)
-        .dropDuplicates([*cols, EVENT])
-        .groupBy(F.window(EVENT, "1 hour").alias("_w"), "hour")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(failed(requests)).alias("failures"),
-            F.count_if(F.col("status").isNull()).alias("timeouts"),
-        )
-        .drop("_w")
+    return requests.select(
+        F.date_trunc("hour", parse_iso_ntz(F.col("extracted_at"))).cast("timestamp_ntz").alias("hour"),
+        F.sha2(F.to_json(F.struct(*requests.columns)), 256).alias("digest"),
+        failed(requests).alias("failed"),
+        F.col("status").isNull().alias("timed_out"),
     )
 
 
-def fetch_health_view(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "hour", "requests", "failures", "timeouts", (F.col("failures") / F.col("requests")).alias("failure_rate")
+def fetch_health_view(rows: DataFrame) -> DataFrame:
+    """Totals per hour; exact repeated requests count once, times that do not parse under a null hour."""
+    totals = rows.drop("batch").distinct().groupBy("hour").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if("failed").alias("failures"),
+        F.count_if("timed_out").alias("timeouts"),
     )
+    return totals.withColumn("failure_rate", F.col("failures") / F.col("requests"))
 
 
 def daily_summary(staged: DataFrame, delay: str = "5 days") -> DataFrame:

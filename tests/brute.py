@@ -8,8 +8,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stri
 
 from stationflow.schemas import REPLY, STAMPED_REPLY
 
-SPECIAL_DOUBLES = {"NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF"}
-
 
 def _fits(value, dtype) -> bool:
     if value is None:
@@ -21,23 +19,24 @@ def _fits(value, dtype) -> bool:
     if isinstance(dtype, ArrayType):
         return isinstance(value, list) and all(_fits(v, dtype.elementType) for v in value)
     if isinstance(dtype, DoubleType):
-        if isinstance(value, bool):
-            return False
-        return isinstance(value, (int, float)) or value in SPECIAL_DOUBLES
+        return isinstance(value, (int, float)) and not isinstance(value, bool)
     if isinstance(dtype, (IntegerType, LongType)):
         if isinstance(value, bool) or not isinstance(value, int):
             return False
         bits = 31 if isinstance(dtype, IntegerType) else 63
         return -(2**bits) <= value < 2**bits
     if isinstance(dtype, StringType):
-        return True
+        return isinstance(value, str)
     raise AssertionError(dtype)
 
 
 def classify(text: str, stamped: bool = False):
     """(reason, parsed dict or None): reason is None for a good reply."""
+    def no_number(name):
+        raise ValueError(name)
+
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_constant=no_number)
     except ValueError:
         return "invalid_json", None
     schema = STAMPED_REPLY if stamped else REPLY

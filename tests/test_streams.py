@@ -114,6 +114,38 @@ def test_fetch_health_counts_repeats_across_micro_batches_once(spark, odd, scrat
         "recursiveFileLookup", "true"
     ).parquet(src)
     changes = jobs.fetch_health(stream)
-    changelog.run_available(changes, f"{scratch}/ch", f"{scratch}/ck")
-    got = jobs.fetch_health_view(changelog.latest(spark, f"{scratch}/ch", ["hour"], changes.schema))
+    changelog.run_available(changes, f"{scratch}/ch", f"{scratch}/ck", "append")
+    got = jobs.fetch_health_view(changelog.written(spark, f"{scratch}/ch", changes.schema))
     assert_same(got, odd, S.STREAM_FETCH_HEALTH_SQL)
+
+
+def test_late_rows_and_unparsable_times_are_counted(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/fetch_log.parquet").schema
+    request = ("20260301T050000Z-w000", "Riga", 200, None, "{}", "2026-03-01T05:00:00")
+    batches = [[request, (*request[:5], "soon")], [(*request[:5], "2026-03-09T05:00:00")], [(*request[:2], None, "Timeout", None, "2026-03-01T05:30:00"), request]]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, log).coalesce(1).write.parquet(f"{scratch}/log/{k}")
+    stream = spark.readStream.schema(log).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/log")
+    changes = jobs.fetch_health(stream)
+    changelog.run_available(changes, f"{scratch}/ch", f"{scratch}/ck", "append")
+    got = jobs.fetch_health_view(changelog.written(spark, f"{scratch}/ch", changes.schema)).collect()
+    assert {(str(r["hour"]), *r[1:]) for r in got} == {
+        ("2026-03-01 05:00:00", 2, 1, 1, 0.5), ("2026-03-09 05:00:00", 1, 0, 0, 0.0), ("None", 1, 0, 0, 0.0)
+    }
+
+
+def test_a_run_split_by_a_later_one_keeps_all_its_rows(spark, sf001, scratch):
+    staged = spark.read.parquet(f"{sf001}/staged_readings.parquet").schema
+
+    def reading(run, city, humidity):
+        known = {"run_id": run, "city": city, "country": "LV", "temp_c": 1.0, "humidity": humidity, "extracted_at": "2026-03-01T05:00:00"}
+        return tuple(known.get(f.name) for f in staged.fields)
+
+    first, later = "20260301T050000Z-w000", "20260305T050000Z-w000"
+    for k, rows in enumerate([[reading(first, "Riga", 50)], [reading(later, "Riga", 60)], [reading(first, "Cesis", 255), reading(first, "Riga", 50)]]):
+        spark.createDataFrame(rows, staged).coalesce(1).write.parquet(f"{scratch}/staged/{k}")
+    stream = spark.readStream.schema(staged).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/staged")
+    changes = jobs.run_quality(stream)
+    changelog.run_available(changes, f"{scratch}/ch", f"{scratch}/ck", "append")
+    got = jobs.run_quality_view(changelog.written(spark, f"{scratch}/ch", changes.schema)).collect()
+    assert {tuple(r) for r in got} == {(first, 2, 0, 1, False), (later, 1, 0, 0, True)}
