@@ -62,7 +62,7 @@ def _occurrences(special: list[str], single):
         spelled = list(words)
         for first in range(0, len(spelled), 1 << 14):
             part = spelled[first : first + (1 << 14)]
-            none = [None] * len(part)
+            none = [[]] * len(part)  # not null: Spark writes long runs of null arrays in quadratic time
             yield rows([block] * len(part), part, [words[w] for w in part], none, none, none)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,6 +56,8 @@ class WordEncoder:
         ids = self.parts.get(part)
         if ids is None:
             spelled = part.encode().decode("latin-1").translate(self.letters)
+            if len(self.parts) >= 2 * REMEMBERED:
+                self.parts = {}
             ids = self.parts[part] = _packed(t.id for t in self.tokenizer.model.tokenize(spelled))
         return ids
 
@@ -72,7 +74,7 @@ class WordEncoder:
         new = set(words).difference(self.words)
         if new:
             if len(self.words) + len(new) > REMEMBERED:
-                self.words, self.parts, new = {}, {}, set(words)
+                self.words, new = {}, set(words)
             for word in new:
                 self.words[word] = self._word(word)
         return b"".join(map(self.words.__getitem__, words))
