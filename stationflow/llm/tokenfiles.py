@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 from stationflow.llm import pretokens
 
-#: Words and parts of words a worker remembers before it starts afresh.
+#: Words a worker remembers; the same number from before stays at hand.
 REMEMBERED = 300_000
 
 #: Contractions, words, single digits and runs of other signs: the word-end vocabularies' split pattern.
@@ -35,6 +35,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: The same for a lower-case word of ASCII characters.
 ASCII_PATTERN = r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^a-z0-9]+"
 
+#: Signs that often end a word.
+CLOSING = ".,;:!?)"
+
 
 class WordEncoder:
     """A lower-casing BPE tokenizer that drops white space, applied to each distinct word once.
@@ -46,8 +49,11 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t["content"].encode() for t in json.loads(tokenizer_json)["added_tokens"]]
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        special = [re.escape(t["content"].encode()) for t in json.loads(tokenizer_json)["added_tokens"]]
+        self.special = re.compile(b"|".join(special) or b"(?!)")
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.letters = pretokens.byte_letters()
         self.ascii, self.any = re.compile(ASCII_PATTERN), regex.compile(PATTERN)
@@ -58,15 +64,20 @@ class WordEncoder:
             spelled = part.encode().decode("latin-1").translate(self.letters)
             if len(self.parts) >= 2 * REMEMBERED:
                 self.parts = {}
-            ids = self.parts[part] = _packed(t.id for t in self.tokenizer.model.tokenize(spelled))
+            ids = self.parts[part] = _packed([t.id for t in self.model.tokenize(spelled)])
         return ids
 
     def _word(self, word: bytes) -> bytes:
-        if any(s in word for s in self.special):
+        if self.special.search(word):
             return _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if word.isascii():
-            return b"".join(map(self._part, self.ascii.findall(word.lower().decode())))
-        return b"".join(map(self._part, self.any.findall(self.tokenizer.normalizer.normalize_str(word.decode()))))
+            text, pattern = word.lower().decode(), self.ascii
+        else:
+            text, pattern = self.normalizer.normalize_str(word.decode()), self.any
+        letters = text.rstrip(CLOSING)
+        if letters.isalpha():  # most words, so they are spared the pattern
+            return self._part(letters) + self._part(text[len(letters) :]) if len(letters) < len(text) else self._part(letters)
+        return b"".join(map(self._part, pattern.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
@@ -74,9 +85,9 @@ class WordEncoder:
         new = set(words).difference(self.words)
         if new:
             if len(self.words) + len(new) > REMEMBERED:
-                self.words, new = {}, set(words)
+                self.older, self.words, new = self.words, {}, set(words)
             for word in new:
-                self.words[word] = self._word(word)
+                self.words[word] = self.older.get(word) or self._word(word)
         return b"".join(map(self.words.__getitem__, words))
 
 
