@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.schemas import FLAT_COLUMNS
@@ -72,22 +72,28 @@ def require_checks(readings: DataFrame) -> None:
         raise QualityCheckError(f"pre-load checks failed: {', '.join(failed)}")
 
 
-def conform_problems(readings: DataFrame, key: Sequence[str] = ("city", "extracted_at")) -> DataFrame:
-    """One row per (reading, column) whose value does not fit the stored type:
-    'overflow', 'not_a_number' or 'too_long'. Nulls always fit."""
+def unfit_values(
+    decimals: Sequence[str] = DECIMAL_COLUMNS, lengths: Sequence[tuple[str, int]] = VARCHAR_LIMITS
+) -> Column:
+    """A row's values that do not fit the stored types, as structs of ``column_name``
+    and ``problem``: 'overflow', 'not_a_number' or 'too_long'. Nulls always fit."""
     checks = []
-    for c in DECIMAL_COLUMNS:
+    for c in decimals:
         v = F.col(c)
         problem = F.when(F.isnan(v), F.lit("not_a_number")).when(
             F.abs(v) >= F.lit(DECIMAL_LIMIT), F.lit("overflow")
         )
         checks.append(F.struct(F.lit(c).alias("column_name"), problem.alias("problem")))
-    for c, limit in VARCHAR_LIMITS:
+    for c, limit in lengths:
         problem = F.when(F.char_length(F.col(c)) > limit, F.lit("too_long"))
         checks.append(F.struct(F.lit(c).alias("column_name"), problem.alias("problem")))
-    found = F.filter(F.array(*checks), lambda x: x["problem"].isNotNull())
+    return F.filter(F.array(*checks), lambda x: x["problem"].isNotNull())
+
+
+def conform_problems(readings: DataFrame, key: Sequence[str] = ("city", "extracted_at")) -> DataFrame:
+    """One row per (reading, column) whose value does not fit the stored type."""
     return (
-        readings.select(*key, F.explode(found).alias("_p"))
+        readings.select(*key, F.explode(unfit_values()).alias("_p"))
         .select(*key, "_p.column_name", "_p.problem")
     )
 

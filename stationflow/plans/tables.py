@@ -20,7 +20,7 @@ from stationflow.operators.quality import KeyConflictError, QualityCheckError
 from stationflow.operators.summaries import daily_summary
 from stationflow.plans import sqlparts as q
 from stationflow.plans.readings import clean, staged
-from stationflow.sinks import archive
+from stationflow.sinks import archive, typed
 from stationflow.sinks.ids import reading_id
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sinks.workspace import fresh_folder
@@ -42,6 +42,18 @@ def current_tables(
     return readings, summary, root
 
 
+def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define both tables with declared types and lengths and move the stored rows
+    into them; returns the readings table. Rows that do not fit, or repeat a key,
+    are in ``<work folder>/quarantine``."""
+    root = fresh_folder(spark, "typed")
+    run = root.rsplit("-", 1)[1]
+    for table, name in ((typed.READINGS, "readings"), (typed.SUMMARY, "summary")):
+        table.create(spark, f"{name}_{run}", f"{root}/{name}")
+        table.move_in(read_table(spark, data_dir, f"stored_{name}"), f"{name}_{run}", f"{root}/quarantine/{name}")
+    return spark.table(f"readings_{run}")
+
+
 def load_readings_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cleaned batch, skipping keys already stored; returns the table."""
     readings, _, _ = current_tables(spark, data_dir, "load-idempotent", with_summary=False)

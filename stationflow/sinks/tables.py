@@ -40,7 +40,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # -- generic helpers -------------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str, schema) -> bool:
+def table_exists(spark: SparkSession, path: str, schema) -> bool:
     """Whether a table folder exists (resolving a missing path fails at once)."""
     try:
         spark.read.schema(schema).parquet(path)
@@ -103,7 +103,7 @@ def computed_once(df: DataFrame) -> Iterator[DataFrame]:
             df.unpersist()
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -123,7 +123,7 @@ class ReadingsTable:
 
     def create(self, rows: DataFrame | None = None) -> "ReadingsTable":
         """Create the table if absent, optionally from existing rows (which keep their ids)."""
-        if _exists(self.spark, self.path, READINGS_TABLE):
+        if table_exists(self.spark, self.path, READINGS_TABLE):
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], READINGS_TABLE)
@@ -158,13 +158,13 @@ class ReadingsTable:
         """
         keys = self.read().filter(day_filter(days)).select(*READING_KEY)
         schema = keys.schema
-        if _exists(self.spark, self.astray_path, schema):
+        if table_exists(self.spark, self.astray_path, schema):
             keys = keys.unionByName(self.spark.read.schema(schema).parquet(self.astray_path))
         return keys.distinct()
 
     def _new_rows(self, batch: DataFrame, days) -> DataFrame:
         stored = self.keys_on(days)
-        fresh = batch.join(stored, _null_safe_keys(batch, stored, READING_KEY), "left_anti")
+        fresh = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_anti")
         return fresh.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
 
     def append_new(
@@ -194,7 +194,7 @@ class ReadingsTable:
             days = touched_days(batch)
             if days:
                 stored = self.keys_on(days)
-                repeated = batch.join(stored, _null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
+                repeated = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
                 if repeated:
                     raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
                 rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
@@ -226,7 +226,7 @@ class SummaryTable:
         self.path = path
 
     def create(self, rows: DataFrame | None = None) -> "SummaryTable":
-        if _exists(self.spark, self.path, SUMMARY_TABLE):
+        if table_exists(self.spark, self.path, SUMMARY_TABLE):
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], SUMMARY_TABLE)
