@@ -137,3 +137,30 @@ def late_arrivals(staged: DataFrame, grace_hours: float = 1.0) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("late_rows"), F.max("late_by").alias("max_lateness_hours"))
     )
+
+
+def hourly_series(readings: DataFrame) -> DataFrame:
+    """An unbroken hourly temperature series per (city, country), from the hour of its
+    first reading to that of its last.
+
+    ``temp_c`` is the mean of an hour's readings. An hour without any is ``filled``
+    from the straight line between its neighbours with readings. Rows without a
+    time or a temperature are left out. Readings are reduced to hours first, so the
+    window over a hot city spans hours, not readings.
+    """
+    at, hour = F.col("extracted_at"), F.expr("INTERVAL '1' HOUR")
+    start = at.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(at))
+    usable = readings.filter(at.isNotNull() & F.col("temp_c").isNotNull() & ~F.isnan("temp_c"))
+    hours = usable.groupBy("city", "country", start.alias("from")).agg(F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("temp"))
+    series = Window.partitionBy("city", "country").orderBy("from")
+    until = F.coalesce(F.lead("from").over(series) - hour, F.col("from"))
+    steps = hours.withColumns({"steps": F.sequence("from", until, hour), "next": F.coalesce(F.lead("temp").over(series), "temp")})
+    step = F.col("step")
+    return steps.select("*", F.size("steps").alias("gap"), F.posexplode("steps").alias("step", "hour")).select(
+        "city",
+        "country",
+        "hour",
+        (F.col("temp") + (F.col("next") - F.col("temp")) * step / F.col("gap")).alias("temp_c"),
+        F.when(step == 0, F.col("n")).otherwise(0).alias("readings"),
+        (step > 0).alias("filled"),
+    )

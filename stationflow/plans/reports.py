@@ -54,6 +54,11 @@ FROM seq WHERE gap_end - gap_start > INTERVAL 24 HOURS
 """
 
 
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored readings as one temperature per city, country and clock hour, gaps filled."""
+    return timeline.hourly_series(read_table(spark, data_dir, "stored_readings"))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, staged rows extracted more than an hour before the run's hour."""
     return timeline.late_arrivals(staged(spark, data_dir))
