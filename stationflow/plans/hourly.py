@@ -27,7 +27,7 @@ from stationflow.sinks.archive import archive_runs, existing_runs, read_archive
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, computed_once, load_batch
 from stationflow.sinks.workspace import shared_root
 from stationflow.sources.fetch import PARALLEL_REQUESTS, Reply, fetch_by_key, utc_now_iso
-from stationflow.sources.replies import flat_from_fetch_log, parse_fetch_bodies, quarantined_replies
+from stationflow.sources.replies import flat_outcomes
 
 
 def hourly_run(
@@ -49,19 +49,20 @@ def hourly_run(
         archive_runs(spark, fetched, archive_root)
     # A retried run finds its archive and replays it instead of fetching again.
     replies = read_archive(spark, archive_root).filter(F.col("run_id") == run_id)
-    quarantined_replies(replies).write.mode("overwrite").parquet(f"{archive_root}/_quarantine/run_id={run_id}")
-    flat = flat_from_fetch_log(replies).drop("request_key")
+    parsed = flat_outcomes(replies)
+    corrupt = parsed.filter(F.col("reason").isNotNull()).select("run_id", "request_key", "extracted_at", "reason")
+    corrupt.write.mode("overwrite").parquet(f"{archive_root}/_quarantine/run_id={run_id}")
+    flat = parsed.filter(F.col("reason").isNull()).drop("request_key", "reason")
     with computed_once(cleaning.clean_readings(flat)) as batch:
         clean_rows = batch.count()
         days = load_batch(readings, summary, batch, checks=True, conform=True, count=True)
-        return run_report(spark, replies, clean_rows, readings.last_appended, len(days))
+        return run_report(replies, parsed, clean_rows, readings.last_appended, len(days))
 
 
-def run_report(spark: SparkSession, replies: DataFrame, clean_rows: int, added: int, days: int) -> DataFrame:
+def run_report(replies: DataFrame, parsed: DataFrame, clean_rows: int, added: int, days: int) -> DataFrame:
     """One row per run: distinct requests and failures, usable and quarantined
     replies, readings added, clean keys skipped as already stored, and days
     rebuilt. The counts of the load come in as numbers already known."""
-    parsed = parse_fetch_bodies(replies)
     counts = parsed.groupBy("run_id").agg(
         F.count_if(F.col("reason").isNull()).alias("usable"),
         F.count_if(F.col("reason").isNotNull()).alias("quarantined"),

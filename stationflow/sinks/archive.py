@@ -2,27 +2,43 @@
 
 The archive is JSON Lines, one folder per run (``run_id=<id>``), with reply
 bodies kept verbatim as text so unknown fields and escapes survive. JSON
-Lines splits across tasks; a JSON array per file would not. A run folder is
-never overwritten: archiving a run that is already there fails.
+Lines splits across tasks; a JSON array per file would not. A run that is
+complete is never written again: archiving it once more fails.
+
+Every write is an attempt with a folder of its own inside each run's folder.
+When all its rows are there, one small file under ``_metrics`` says so. Readers
+take complete attempts only, so what a stopped write left behind is neither
+read nor mistaken for the run, and the run can simply be written again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from stationflow.schemas import FETCH_LOG, STAGED
 
 RUN = "run_id"
+ATTEMPT = "attempt"
 MIRROR = StructType(
     [StructField("file_name", StringType(), True), StructField("content", BinaryType(), True)]
 )
+METRICS = StructType(
+    [
+        StructField(RUN, StringType(), True),
+        StructField("rows_written", LongType(), True),
+        StructField("failures", LongType(), True),
+        StructField(ATTEMPT, StringType(), True),
+    ]
+)
 
 
 class RunExistsError(RuntimeError):
-    """A run folder already exists in an immutable archive."""
+    """A run is already complete in an immutable archive."""
 
 
 def _folder_exists(spark: SparkSession, path: str) -> bool:
@@ -35,11 +51,24 @@ def _folder_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The complete runs under ``root``: rows written, failures and attempt."""
+    if not _folder_exists(spark, f"{root}/_metrics"):
+        return spark.createDataFrame([], METRICS)
+    return spark.read.schema(METRICS).parquet(f"{root}/_metrics")
+
+
 def existing_runs(spark: SparkSession, root: str, runs: list[str]) -> list[str]:
-    """Which of ``runs`` already have a folder under ``root``."""
-    if not _folder_exists(spark, root):
-        return []
-    return [r for r in runs if _folder_exists(spark, f"{root}/{RUN}={r}")]
+    """Which of ``runs`` are complete under ``root``."""
+    # One value per run: bounded by the runs, not the rows.
+    done = {r[0] for r in run_metrics(spark, root).select(RUN).collect()}
+    return [r for r in runs if r in done]
+
+
+def without_runs(rows: DataFrame, done: DataFrame) -> DataFrame:
+    """``rows`` of runs that ``done`` does not list; a null run is a run."""
+    listed = done.select(F.col(RUN).alias("_done")).distinct()
+    return rows.join(listed, rows[RUN].eqNullSafe(listed["_done"]), "left_anti")
 
 
 def _runs_of(batch: DataFrame) -> list[str]:
@@ -47,6 +76,25 @@ def _runs_of(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select(RUN).distinct().collect()]
 
 
+def _write_attempt(rows: DataFrame, root: str, fmt: str, failed: Column) -> DataFrame:
+    """Write ``rows`` by run, then what was written per run. Returns the latter."""
+    spark, attempt = rows.sparkSession, uuid.uuid4().hex
+    # Rows of a run are brought together first, so a run has few files.
+    tagged = rows.withColumn(ATTEMPT, F.lit(attempt)).hint("rebalance", RUN)
+    tagged.write.format(fmt).mode("append").partitionBy(RUN, ATTEMPT).save(root)
+    written = spark.read.schema(tagged.schema).format(fmt).load(root).filter(F.col(ATTEMPT) == attempt)
+    counts = written.groupBy(RUN).agg(F.count(F.lit(1)).alias("rows_written"), F.count_if(failed).alias("failures"))
+    # One file, so either all runs of the attempt are complete or none is.
+    counts.withColumn(ATTEMPT, F.lit(attempt)).coalesce(1).write.mode("append").parquet(f"{root}/_metrics")
+    return spark.read.schema(METRICS).parquet(f"{root}/_metrics").filter(F.col(ATTEMPT) == attempt).drop(ATTEMPT)
+
+
+def _read_complete(spark: SparkSession, root: str, fmt: str, schema: StructType) -> DataFrame:
+    done = spark.read.schema(METRICS).parquet(f"{root}/_metrics").select(ATTEMPT).distinct()
+    rows = spark.read.schema(StructType([*schema.fields, METRICS[ATTEMPT]])).format(fmt).load(root)
+    return rows.join(done, ATTEMPT, "left_semi").select(*schema.names)
+
+
 def archive_runs(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
     """Append request results under ``root/run_id=<id>/`` as JSON Lines.
 
@@ -54,26 +102,23 @@ def archive_runs(spark: SparkSession, requests: DataFrame, root: str) -> DataFra
     Returns rows written and failures per run, also kept under
     ``root/_metrics`` (folders starting with '_' are skipped by readers).
     """
-    runs = _runs_of(requests)
-    clash = existing_runs(spark, root, runs)
+    clash = existing_runs(spark, root, _runs_of(requests))
     if clash:
-        raise RunExistsError(f"{len(clash)} runs already archived, e.g. {sorted(clash)[0]}")
+        raise RunExistsError(f"{len(clash)} runs already archived, e.g. {min(map(str, clash))}")
     ok = (F.col("status") == 200) & F.col("error").isNull() & F.col("body").isNotNull()
-    requests.select(*[f.name for f in FETCH_LOG.fields]).write.mode("append").partitionBy(RUN).json(root)
-    metrics = (
-        spark.read.schema(FETCH_LOG)
-        .json(root)
-        .filter(F.col(RUN).isin(*runs))
-        .groupBy(RUN)
-        .agg(F.count(F.lit(1)).alias("rows_written"), F.count_if(~ok).alias("failures"))
-    )
-    metrics.write.mode("append").parquet(f"{root}/_metrics")
-    return metrics
+    return _write_attempt(requests.select(*FETCH_LOG.names), root, "json", ~ok)
+
+
+def archive_missing_runs(spark: SparkSession, requests: DataFrame, root: str) -> None:
+    """Archive the runs of ``requests`` that are not complete under ``root`` yet."""
+    missing = without_runs(requests, run_metrics(spark, root))
+    if not missing.isEmpty():
+        archive_runs(spark, missing, root)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The JSON Lines archive as fetch_log rows."""
-    return spark.read.schema(FETCH_LOG).json(root).select(*[f.name for f in FETCH_LOG.fields])
+    return _read_complete(spark, root, "json", FETCH_LOG)
 
 
 def stage_runs(spark: SparkSession, flat: DataFrame, root: str) -> list[str]:
@@ -81,19 +126,16 @@ def stage_runs(spark: SparkSession, flat: DataFrame, root: str) -> list[str]:
 
     Runs already staged are left as they are; returns the runs written.
     """
-    runs = _runs_of(flat)
-    done = set(existing_runs(spark, root, runs))
-    todo = [r for r in runs if r not in done]
+    rows = flat.select(*[F.col(f.name).cast(f.dataType) for f in STAGED.fields])
+    new = without_runs(rows, run_metrics(spark, root))
+    todo = _runs_of(new)
     if todo:
-        rows = flat.select(*[F.col(f.name).cast(f.dataType) for f in STAGED.fields])
-        if done:
-            rows = rows.filter(F.col(RUN).isin(*todo))
-        rows.write.mode("append").partitionBy(RUN).parquet(root)
+        _write_attempt(new, root, "parquet", F.lit(False))
     return todo
 
 
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STAGED).parquet(root).select(*[f.name for f in STAGED.fields])
+    return _read_complete(spark, root, "parquet", STAGED)
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:

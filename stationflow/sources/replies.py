@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from stationflow.schemas import REPLY, STAMPED_REPLY
+from stationflow.sinks.workspace import shared_root
 
 CORRUPT = "_corrupt_record"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
@@ -154,11 +155,22 @@ def quarantined_replies(fetch_log: DataFrame) -> DataFrame:
     )
 
 
-def parse_with_quarantine(fetch_log: DataFrame, quarantine: str) -> DataFrame:
+def flat_outcomes(fetch_log: DataFrame) -> DataFrame:
+    """Successful replies as run_id, request_key, the flat columns and ``reason``
+    (null when good), parsed once: the result is kept in the shared checkpoint
+    folder, so good and corrupt replies can both be read from it."""
+    shared_root(fetch_log.sparkSession)
+    flat = flat_columns(F.col("_reply"), F.col("extracted_at"))
+    return parse_fetch_bodies(fetch_log).select("run_id", "request_key", *flat, "reason").checkpoint()
+
+
+def parse_with_quarantine(fetch_log: DataFrame, quarantine: str, mode: str = "append") -> DataFrame:
     """Good replies as flat rows; corrupt ones are written to ``quarantine``
     (run_id, request_key, extracted_at, reason) first."""
-    quarantined_replies(fetch_log).write.mode("append").parquet(quarantine)
-    return flat_from_fetch_log(fetch_log)
+    parsed = flat_outcomes(fetch_log)
+    corrupt = parsed.filter(F.col("reason").isNotNull()).select("run_id", "request_key", "extracted_at", "reason")
+    corrupt.write.mode(mode).parquet(quarantine)
+    return parsed.filter(F.col("reason").isNull()).drop("reason")
 
 
 # -- JSON-array archive files --------------------------------------------------

@@ -28,7 +28,7 @@ from stationflow.operators.fetchlog import failed
 from stationflow.operators.summaries import summary_measures
 from stationflow.schemas import READING_COLUMNS
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
-from stationflow.sources.replies import flat_from_fetch_log, quarantined_replies
+from stationflow.sources.replies import flat_from_fetch_log, parse_with_quarantine
 
 EVENT = "_event"
 
@@ -55,9 +55,10 @@ def archive_ingest(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if quarantine:
-            quarantined_replies(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        flat = flat_from_fetch_log(batch).drop("request_key")
-        load_batch(readings, summary, cleaning.clean_readings(flat))
+            flat = parse_with_quarantine(batch, f"{quarantine}/batch={batch_id}", "overwrite")
+        else:
+            flat = flat_from_fetch_log(batch)
+        load_batch(readings, summary, cleaning.clean_readings(flat.drop("request_key")))
 
     writer = replies.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -118,3 +118,14 @@ def test_http_transport_maps_errors_to_classes(monkeypatch):
     assert transport("slow") == Reply(None, None, "Timeout")
     assert transport("down") == Reply(None, None, "URLError")
     assert all(t == 3.0 and "units=metric" in u for u, t in seen)
+
+
+def test_a_half_written_run_is_fetched_again(spark, scratch):
+    # What a stopped write leaves: a made-up row in the run's folder and no word that the run is complete.
+    left = spark.createDataFrame([("R1", "beta", "x")], "run_id string, request_key string, attempt string")
+    left.write.partitionBy("run_id", "attempt").json(f"{scratch}/a")
+    readings = ReadingsTable(spark, f"{scratch}/r").create()
+    summary = SummaryTable(spark, f"{scratch}/s").create()
+    hourly_run(spark, _keys(spark, ["alpha", "beta"]), FakeTransport(), readings, summary, f"{scratch}/a", "R1", Clock())
+    assert sorted(r["city"] for r in readings.read().collect()) == ["Alpha", "Beta"]
+    assert read_archive(spark, f"{scratch}/a").count() == 2
