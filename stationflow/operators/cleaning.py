@@ -97,6 +97,13 @@ def clean_with_run(staged: DataFrame) -> DataFrame:
     return add_derived(keep_one_per_key(prepared))
 
 
+def clean_each_run(staged: DataFrame) -> DataFrame:
+    """The clean readings of every run by itself, with its run_id: a key that
+    several runs hold stays in each of them."""
+    prepared = round_measures(drop_incomplete(parse_times(staged)))
+    return add_derived(keep_one_per_key(prepared, ("run_id", *READING_KEY), order_first=()))
+
+
 def clean_readings(staged: DataFrame) -> DataFrame:
     """Staged flat batch -> typed, rounded, complete, de-duplicated readings."""
     return clean_with_run(staged).select(*READING_COLUMNS)

@@ -45,15 +45,18 @@ class StoredTypeError(RuntimeError):
     """Values do not fit the stored column types; nothing was written."""
 
 
-def quality_report(readings: DataFrame) -> DataFrame:
-    """Exactly three rows (check, failures, passed, rows) from one aggregation."""
-    lo, hi = HUMIDITY_RANGE
+def _check_totals() -> list[Column]:
     h = F.col("humidity")
-    totals = readings.agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("temp_c").isNull()).alias("null_temp"),
-        F.count_if(h.isNull() | ~h.between(lo, hi)).alias("bad_humidity"),
-    )
+        F.count_if(h.isNull() | ~h.between(*HUMIDITY_RANGE)).alias("bad_humidity"),
+    ]
+
+
+def quality_report(readings: DataFrame) -> DataFrame:
+    """Exactly three rows (check, failures, passed, rows) from one aggregation."""
+    totals = readings.agg(*_check_totals())
     return totals.selectExpr(
         "stack(3, 'not_empty', CAST(IF(n = 0, 1, 0) AS BIGINT), "
         "'temp_not_null', null_temp, 'humidity_range', bad_humidity) AS (check, failures)",
@@ -104,6 +107,17 @@ def require_conforming(readings: DataFrame) -> None:
         raise StoredTypeError("batch holds values that do not fit the stored column types")
 
 
+def held_back_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each of ``runs`` with ``held_back``: the checks that its clean readings fail
+    ('stored_types' for values that do not fit), or null if it may be loaded."""
+    unfit = F.count_if(F.size(unfit_values()) > 0).alias("unfit")
+    totals = readings.groupBy(F.col("run_id").alias("_run")).agg(*_check_totals(), unfit)
+    failures = [F.col("n").isNull(), F.col("null_temp") > 0, F.col("bad_humidity") > 0, F.col("unfit") > 0]
+    names = [F.when(failed, F.lit(name)) for name, failed in zip((*CHECKS, "stored_types"), failures)]
+    joined = runs.join(totals, runs["run_id"].eqNullSafe(totals["_run"]), "left")
+    return joined.select("run_id", F.nullif(F.concat_ws(", ", *names), F.lit("")).alias("held_back"))
+
+
 def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str] = ("city", "extracted_at")) -> DataFrame:
     """Keys repeated within the batch or already stored.
 

@@ -121,17 +121,22 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return _read_complete(spark, root, "json", FETCH_LOG)
 
 
+def write_missing_runs(rows: DataFrame, root: str) -> list[str]:
+    """Write ``rows`` as Parquet, one folder per run, but for runs that are complete
+    under ``root``; returns the runs written."""
+    new = without_runs(rows, run_metrics(rows.sparkSession, root))
+    todo = _runs_of(new)
+    if todo:
+        _write_attempt(new, root, "parquet", F.lit(False))
+    return todo
+
+
 def stage_runs(spark: SparkSession, flat: DataFrame, root: str) -> list[str]:
     """Write flat observations as Parquet, one folder per run, declared types.
 
     Runs already staged are left as they are; returns the runs written.
     """
-    rows = flat.select(*[F.col(f.name).cast(f.dataType) for f in STAGED.fields])
-    new = without_runs(rows, run_metrics(spark, root))
-    todo = _runs_of(new)
-    if todo:
-        _write_attempt(new, root, "parquet", F.lit(False))
-    return todo
+    return write_missing_runs(flat.select(*[F.col(f.name).cast(f.dataType) for f in STAGED.fields]), root)
 
 
 def read_staged(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def touched_days(batch: DataFrame) -> list[dt.date | None]:
     return [r[0] for r in batch.select(DAY).distinct().collect()]
 
 
-def _write_days(
+def write_days(
     df: DataFrame, path: str, mode: str, order: Sequence[str] = (), overwrite_days_only: bool = True
 ) -> None:
     """Write partitioned by day. The rebalance hint lets adaptive execution
@@ -128,7 +128,7 @@ class ReadingsTable:
         if rows is None:
             rows = self.spark.createDataFrame([], READINGS_TABLE)
         rows = rows.select(*READINGS_TABLE_COLUMNS)
-        _write_days(rows, self.path, "errorifexists", READING_KEY)
+        write_days(rows, self.path, "errorifexists", READING_KEY)
         astray = rows.filter(~F.col(DAY).eqNullSafe(F.col("extracted_at").cast("date")))
         astray.select(*READING_KEY).distinct().write.parquet(self.astray_path)
         return self
@@ -183,9 +183,9 @@ class ReadingsTable:
             if days and count:
                 with computed_once(self._new_rows(batch, days)) as rows:
                     self.last_appended = rows.count()
-                    _write_days(rows, self.path, "append", READING_KEY)
+                    write_days(rows, self.path, "append", READING_KEY)
             elif days:
-                _write_days(self._new_rows(batch, days), self.path, "append", READING_KEY)
+                write_days(self._new_rows(batch, days), self.path, "append", READING_KEY)
             return days
 
     def append_strict(self, batch: DataFrame) -> list:
@@ -198,7 +198,7 @@ class ReadingsTable:
                 if repeated:
                     raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
                 rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
-                _write_days(rows, self.path, "append", READING_KEY)
+                write_days(rows, self.path, "append", READING_KEY)
             return days
 
     def compact(self, days: Sequence[dt.date | None]) -> None:
@@ -213,7 +213,7 @@ class ReadingsTable:
         if not days:
             return
         rows = self.read().filter(day_filter(days)).checkpoint(eager=True)
-        _write_days(rows, self.path, "overwrite", READING_KEY)
+        write_days(rows, self.path, "overwrite", READING_KEY)
 
 
 # -- summary table -----------------------------------------------------------------
@@ -230,7 +230,7 @@ class SummaryTable:
             return self
         if rows is None:
             rows = self.spark.createDataFrame([], SUMMARY_TABLE)
-        _write_days(rows.select(*SUMMARY_TABLE_COLUMNS), self.path, "errorifexists", SUMMARY_KEY)
+        write_days(rows.select(*SUMMARY_TABLE_COLUMNS), self.path, "errorifexists", SUMMARY_KEY)
         return self
 
     def read(self) -> DataFrame:
@@ -256,7 +256,7 @@ class SummaryTable:
         if not days:
             return
         fresh = self._with_ids(daily_summary(readings.filter(day_filter(days))))
-        _write_days(fresh, self.path, "overwrite", SUMMARY_KEY)
+        write_days(fresh, self.path, "overwrite", SUMMARY_KEY)
         if may_be_empty:
             self._empty_days_without_rows(readings, days)
 
@@ -274,7 +274,7 @@ class SummaryTable:
 
     def replace_all(self, summary: DataFrame) -> None:
         """Delete every row, then insert ``summary`` (column names and types kept)."""
-        _write_days(self._with_ids(summary), self.path, "overwrite", SUMMARY_KEY, overwrite_days_only=False)
+        write_days(self._with_ids(summary), self.path, "overwrite", SUMMARY_KEY, overwrite_days_only=False)
 
     def backfill(self, readings: DataFrame, first: dt.date, last: dt.date) -> None:
         """Recompute and replace the days from ``first`` to ``last`` inclusive."""

@@ -8,18 +8,21 @@ quarantine with the reason, and no value is cut or made null.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stationflow.functions.rounding import round2
 from stationflow.operators.quality import DECIMAL_COLUMNS, VARCHAR_LIMITS, unfit_values
 from stationflow.schemas import READINGS_TABLE, SUMMARY_TABLE
-from stationflow.sinks.tables import DAY, READING_KEY, SUMMARY_KEY, null_safe_keys, table_exists
+from stationflow.sinks.tables import DAY, READING_KEY, SUMMARY_KEY, day_filter, null_safe_keys, table_exists, write_days
 
 DECIMAL = "decimal(6,2)"
+COUNTS = ("rainy_readings", "total_readings")
 
 
 @dataclass(frozen=True)
@@ -66,15 +69,32 @@ class TypedTable:
         )
         spare.filter(F.col("copies") > 0).write.mode("overwrite").parquet(quarantine)
 
+        self.append_new(first.select(*self.key, "first.*"), name)
+
+    def _typed(self, rows: DataFrame, name: str) -> DataFrame:
+        types = {f.name: f.dataType for f in rows.sparkSession.table(name).schema}
+        return rows.select(*[F.col(c).cast(kind) for c, kind in types.items()])
+
+    def append_new(self, rows: DataFrame, name: str, days: Sequence[dt.date | None] | None = None) -> None:
+        """Add the rows whose key the table lacks. ``rows`` fit the types and hold a key once.
+
+        ``days`` limits the search for stored keys; it suits tables whose rows
+        all lie under the day of their key's time.
+        """
         table = rows.sparkSession.table(name)
-        kept = first.select(*self.key, "first.*")
-        new = kept.join(table, null_safe_keys(kept, table, self.key), "left_anti").hint("rebalance", DAY)
-        new.select(*[F.col(c).cast(DECIMAL) if c in self.decimals else F.col(c) for c in table.columns]).write.insertInto(name)
+        stored = table if days is None else table.filter(day_filter(days))
+        new = rows.join(stored, null_safe_keys(rows, stored, self.key), "left_anti").hint("rebalance", DAY)
+        self._typed(new, name).write.insertInto(name)
+
+    def replace_days(self, rows: DataFrame, name: str, path: str) -> None:
+        """Put ``rows`` in place of all rows of the days they cover."""
+        write_days(self._typed(rows, name), path, "overwrite", self.key)
+        rows.sparkSession.catalog.recoverPartitions(name)
 
 
 READINGS = TypedTable(READINGS_TABLE, READING_KEY, DECIMAL_COLUMNS, VARCHAR_LIMITS)
 SUMMARY = TypedTable(
-    SUMMARY_TABLE,
+    StructType([StructField(f.name, IntegerType() if f.name in COUNTS else f.dataType) for f in SUMMARY_TABLE]),
     (*SUMMARY_KEY, DAY),
     ("avg_temp_c", "max_temp_c", "min_temp_c", "avg_humidity", "avg_wind_speed"),
     tuple((c, n) for c, n in VARCHAR_LIMITS if c in SUMMARY_KEY),
