@@ -8,12 +8,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from stationflow.functions import parse_iso_ntz
 from stationflow.plans import endtoend
 from stationflow.schemas import FETCH_LOG
 from stationflow.sinks import archive
 from stationflow.sources.replies import flat_from_fetch_log
-from stationflow.functions import parse_iso_ntz
 from tests.oracle import rows_of
+from tests.test_fetch import FakeTransport
 
 
 def _request(run, city, at, temp=20, humidity=50, **fields):
@@ -94,3 +95,18 @@ def test_equals_one_run_after_the_other(spark, odd, scratch):
     assert len(readings) == len(stored) and {tuple(r) for r in readings} == stored
     assert out.agg(F.sum("total_readings")).first()[0] == len(stored)
     assert out.select("city", "country", "ingested_date").distinct().count() == out.count()
+
+
+def test_a_fetched_run_is_asked_for_once(spark, scratch):
+    keys = spark.createDataFrame([("alpha",), ("bad1",)], "request_key string")
+    first = endtoend.fetch_run(spark, keys, FakeTransport(), f"{scratch}/home", "R1").collect()
+    assert [(r["city"], r["total_readings"]) for r in first] == [("Alpha", 1)]
+    # Without a transport, a second request would fail.
+    assert endtoend.fetch_run(spark, keys, None, f"{scratch}/home", "R1").collect() == first
+
+
+def test_the_load_command(spark, scratch):
+    _log(spark, _request("R1", "Riga", "01")).write.parquet(f"{scratch}/log")
+    endtoend.main(["load", f"{scratch}/log", f"{scratch}/home"])
+    assert [r["held_back"] for r in endtoend.runs_taken_in(spark, f"{scratch}/home").collect()] == [None]
+    assert spark.read.parquet(f"{scratch}/home/summary").count() == 1
