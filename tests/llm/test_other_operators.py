@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from stationflow.llm import chat, pagetree, sharding, vptree
 
@@ -24,6 +26,16 @@ def test_shards_are_equal_and_keep_equal_texts_together(spark):
     assert sharding.balanced_shards(docs.limit(0), shards=4).count() == 0
 
 
+@pytest.mark.parametrize("hot, pairs, alone", [(8000, 1600, 12800), (0, 12000, 0)], ids=["hot text and pairs", "every text twice"])
+def test_copies_are_joined_wherever_a_shard_has_room(spark, hot, pairs, alone):
+    text = F.expr(f"case when id < {hot} then 'hot' when id < {hot + 2 * pairs} then concat('pair ', id % {pairs}) else concat('alone ', id) end")
+    docs = spark.range(hot + 2 * pairs + alone, numPartitions=6).select(F.col("id").alias("doc_id"), text.alias("text")).repartition(6)
+    found = sharding.balanced_shards(docs, shards=8).join(docs, "doc_id").cache()
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {(hot + 2 * pairs + alone) // 8}
+    spread = found.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").collect()
+    assert {r["text"]: r["n"] for r in spread} == ({"hot": 3} if hot else {})
+
+
 def test_exact_tree_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-3, 4, (700, 6)).astype(float)
