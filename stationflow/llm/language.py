@@ -168,22 +168,24 @@ def train(docs: DataFrame, per_language: int = 500, id_col: str = "doc_id", text
 
 
 def predict(model: LanguageModel | None, text: Column, docs: DataFrame) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1) for each whole text.
+    """A struct of ``lang_pred``, ``score`` (0 to 1) and ``has_letter`` for each whole text.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every
     text if there is no model.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, has_letter boolean")
     def of(texts: pd.Series) -> pd.DataFrame:
         langs, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        lettered = np.zeros(len(texts), bool)
         for start in range(0, len(texts), 1000):
             found = {k: p for k, t in enumerate(texts[start : start + 1000], start) if (p := letter_profile(t)) is not None}
+            at = list(found)
+            lettered[at] = True
             if found and shared.value is not None:
-                at = list(found)
                 langs[at], scores[at] = shared.value.predict(np.array(list(found.values())))
-        return pd.DataFrame({"lang_pred": langs, "score": scores})
+        return pd.DataFrame({"lang_pred": langs, "score": scores, "has_letter": lettered})
 
     return of(text)
 
@@ -195,5 +197,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without those whose text is null or has no letter, so that no language can be told."""
-    return docs.where(predict(model, F.col(text_col), docs)["lang_pred"] != UNDETERMINED)
+    """``docs`` without those whose text is null or has no letter, so that no language can be told.
+
+    All others stay, also if there is no model to name their language.
+    """
+    return docs.where(predict(model, F.col(text_col), docs)["has_letter"])

@@ -127,6 +127,12 @@ def test_language_of_odd_texts(spark, docs):
         assert all(r["lang_pred"] == "und" for r in found if r["doc_id"] in (0, 1, 2))
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(docs):
+    unlabelled = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
+    kept = language.drop_undetermined(unlabelled, language.train(unlabelled)).collect()
+    assert ordered((r["doc_id"], r["text"]) for r in kept) == ordered((k, t) for k, t in rows_of(docs) if any(map(str.isalpha, t or "")))
+
+
 def test_leaks_are_found_with_edits_and_clean_documents_left_alone(spark):
     item = "The keeper of the northern lighthouse counted seven ships before the fog rolled over the harbour wall"
     other = "A baker who never measured flour still won the village prize for bread nine years in a row, they say"
