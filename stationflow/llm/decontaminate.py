@@ -13,6 +13,7 @@ whatever stands between words.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,23 +31,23 @@ SPACE = 32
 
 @lru_cache(maxsize=1)
 def _folded() -> np.ndarray:
-    """One byte for every 16-bit character: letters and digits by their lower case, all else a space."""
+    """One byte for every character: letters and digits by their lower case, all else a space."""
 
     def fold(code: int) -> int:
         char = chr(code)
         if not char.isalnum():
             return SPACE
         low = ord(char.lower()[0])
-        mixed = (low ^ low >> 8) & 0xFF
+        mixed = (low ^ low >> 8 ^ low >> 16) & 0xFF
         return mixed if mixed != SPACE else 1
 
-    return np.fromiter(map(fold, range(1 << 16)), np.uint8, 1 << 16)
+    return np.fromiter(map(fold, range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
 
 
 def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The characters that count, one byte each, and where in the text each stands."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    bytes_ = _folded()[codes & 0xFFFF]
+    bytes_ = _folded()[codes]
     kept = np.flatnonzero((bytes_ != SPACE) | np.r_[False, bytes_[:-1] != SPACE][: len(bytes_)])
     if len(kept) and bytes_[kept[-1]] == SPACE:
         kept = kept[:-1]

@@ -8,6 +8,7 @@ in that family, decides the language.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import combinations
@@ -42,9 +43,9 @@ def family_of(lang: str) -> str:
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For every 16-bit character its lower case, or 0 where it is no letter."""
-    lower = (chr(c).lower()[0] if chr(c).isalpha() else "\0" for c in range(1 << 16))
-    return np.fromiter(map(ord, lower), np.uint32, 1 << 16)
+    """For every character its lower case, or 0 where it is no letter."""
+    lower = (c.lower()[0] if c.isalpha() else "\0" for c in map(chr, range(sys.maxunicode + 1)))
+    return np.fromiter(map(ord, lower), np.uint32, sys.maxunicode + 1)
 
 
 def letter_profile(text: str | None) -> np.ndarray | None:
@@ -56,7 +57,7 @@ def letter_profile(text: str | None) -> np.ndarray | None:
     text = text or ""
     for start in range(0, len(text), PIECE):
         codes = np.frombuffer(text[start : start + PIECE].encode("utf-32-le", "replace"), np.uint32)
-        letters = _letters()[codes & 0xFFFF]
+        letters = _letters()[codes]
         letters = letters[(letters > 0) | np.r_[True, letters[:-1] > 0]]
         if not letters.any():
             continue

@@ -133,6 +133,16 @@ def test_texts_with_letters_stay_when_no_language_is_labelled(docs):
     assert ordered((r["doc_id"], r["text"]) for r in kept) == ordered((k, t) for k, t in rows_of(docs) if any(map(str.isalpha, t or "")))
 
 
+def test_characters_beyond_16_bits_count_by_their_own_class(spark):
+    adlam = " ".join("".join(map(chr, range(0x1E900 + k, 0x1E908 + k))) for k in range(0, 24, 3))
+    texts = spark.createDataFrame([(0, adlam), (1, "\U0001f914 \U0001f914\U0001f914"), (2, "plain words")], "doc_id long, text string")
+    model = language.LanguageModel(np.array([language.letter_profile("plain words")]), ["en"])
+    found = {r["doc_id"]: r["lang_pred"] for r in language.predict_languages(texts, model).collect()}
+    assert found == {0: "en", 1: "und", 2: "en"}
+    benchmark = texts.where("doc_id = 0").withColumnRenamed("doc_id", "item_id")
+    assert [(r["doc_id"], r["edits"]) for r in decontaminate.find_leaks(texts, benchmark).collect()] == [(0, 0)]
+
+
 def test_leaks_are_found_with_edits_and_clean_documents_left_alone(spark):
     item = "The keeper of the northern lighthouse counted seven ships before the fog rolled over the harbour wall"
     other = "A baker who never measured flour still won the village prize for bread nine years in a row, they say"
