@@ -5,7 +5,8 @@ least ``m + 1 - q (k + 1)`` of its q-character groups with the text (the q-gram
 lemma), and all of them lie on neighbouring diagonals: text position minus item
 position changes by no more than k. So for each item the shared groups are
 counted in overlapping bands of diagonals; bands below the bound are ruled out,
-and the others are verified by an alignment confined to the band.
+and the others are verified by an alignment confined to the band. Items too short
+for this bound are looked for as they are, as whole words.
 
 Texts are compared by their letters and digits, lower-cased, with one space for
 whatever stands between words.
@@ -14,6 +15,7 @@ whatever stands between words.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +29,8 @@ INDEX_CHARS = 4_000_000
 #: Characters of documents that are searched together.
 SEARCH_CHARS = 1 << 20
 SPACE = 32
+#: Where scripts written without spaces between words begin and end, in turn: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = np.array([0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA4D0, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000], np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -44,14 +48,21 @@ def _folded() -> np.ndarray:
     return np.fromiter(map(fold, range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
 
 
-def fold(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The characters that count, one byte each, and where in the text each stands."""
+@lru_cache(maxsize=1)
+def _lowered() -> np.ndarray:
+    """For every character its lower case if it is a letter, digit or mark on a letter, else a space."""
+    lower = (c.lower()[0] if c.isalnum() or unicodedata.category(c)[0] == "M" else " " for c in map(chr, range(sys.maxunicode + 1)))
+    return np.fromiter(map(ord, lower), np.uint32, sys.maxunicode + 1)
+
+
+def fold(text: str, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The characters that count, one byte each or, if ``exact``, whole, and where in the text each stands."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    bytes_ = _folded()[codes]
-    kept = np.flatnonzero((bytes_ != SPACE) | np.r_[False, bytes_[:-1] != SPACE][: len(bytes_)])
-    if len(kept) and bytes_[kept[-1]] == SPACE:
+    chars = (_lowered() if exact else _folded())[codes]
+    kept = np.flatnonzero((chars != SPACE) | np.r_[False, chars[:-1] != SPACE][: len(chars)])
+    if len(kept) and chars[kept[-1]] == SPACE:
         kept = kept[:-1]
-    return bytes_[kept], kept
+    return chars[kept], kept
 
 
 def _groups(chars: np.ndarray, q: int) -> np.ndarray:
@@ -68,6 +79,15 @@ def _groups(chars: np.ndarray, q: int) -> np.ndarray:
     return hashed * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _hashes(chars: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` characters from each of ``starts`` on."""
+    hashed = np.zeros(len(starts), np.uint64)
+    for k in range(size):
+        hashed = (hashed ^ chars[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        hashed ^= hashed >> np.uint64(32)
+    return hashed
+
+
 def banded_distance(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[int, int]:
     """The fewest edits that turn ``item`` into some part of ``region``, and where that part ends.
 
@@ -89,12 +109,45 @@ def banded_distance(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[i
     return int(row[end]), m + end
 
 
+class ShortItems:
+    """Items that are looked for without edits, as whole words."""
+
+    def __init__(self, items: list[tuple[object, str]]):
+        self.keys: dict[bytes, list[object]] = {}
+        sizes: dict[int, list[np.ndarray]] = {}
+        for key, text in items:
+            chars = fold(text, exact=True)[0]
+            if len(chars):
+                self.keys.setdefault(chars.tobytes(), []).append(key)
+                sizes.setdefault(len(chars), []).append(chars)
+        self.hashes = {size: np.unique(_hashes(np.concatenate(found), np.arange(len(found)) * size, size)) for size, found in sizes.items()}
+
+    def search(self, text: str) -> Iterator[tuple[object, int, int]]:
+        """Key, start and end of the first occurrence of each item found."""
+        if not self.hashes:
+            return
+        chars, places = fold(text, exact=True)
+        if not len(chars):
+            return
+        apart = (chars == SPACE) | (np.searchsorted(UNSPACED, chars, side="right") % 2 == 1)
+        border = np.r_[True, apart[1:] | apart[:-1], True]
+        for size, wanted in self.hashes.items():
+            starts = np.flatnonzero(border[:-size] & border[size:])
+            hashed = _hashes(chars, starts, size)
+            real = np.isin(hashed, wanted)
+            for start in starts[real][np.unique(hashed[real], return_index=True)[1]]:
+                for key in self.keys.get(chars[start : start + size].tobytes(), ()):
+                    yield key, int(places[start]), int(places[start + size - 1]) + 1
+
+
 class Index:
     """The q-character groups of some benchmark items."""
 
     def __init__(self, items: list[tuple[object, str]], q: int, edit_rate: float):
         self.q = q
-        self.items = [(key, chars) for key, text in items for chars in [fold(text)[0]] if len(chars) >= 2 * q]
+        folded = [(key, text, fold(text)[0]) for key, text in items]
+        self.items = [(key, chars) for key, _, chars in folded if len(chars) >= 2 * q]
+        self.short = ShortItems([(key, text) for key, text, chars in folded if len(chars) < 2 * q])
         sizes = np.array([len(c) for _, c in self.items], np.int64)
         # an item so short that its budget would leave nothing to count gets a smaller one
         self.edits = np.minimum((sizes * edit_rate).astype(np.int64), np.maximum(0, sizes // q - 2))
@@ -173,8 +226,9 @@ def leaks(text: Column, benchmark: DataFrame, q: int = 10, edit_rate: float = 0.
     ``edits``, and ``start`` and ``end``, the passage's character offsets.
 
     An occurrence may differ from the item in ``edit_rate`` of its characters. An
-    item with fewer than ``2 q`` letters, digits and spaces is too short to
-    identify and is not looked for; null texts hold nothing and are no items. The
+    item with fewer than ``2 q`` letters, digits and spaces must occur without
+    edits and as whole words, so an item of one word is found wherever that word
+    stands; null texts hold nothing and are no items. The
     benchmark is indexed in blocks of bounded size, all searched in one pass.
     """
     if not 8 <= q <= 16:
@@ -193,7 +247,7 @@ def leaks(text: Column, benchmark: DataFrame, q: int = 10, edit_rate: float = 0.
                 return [
                     {"item_id": shared.value.items[number][0], "edits": edits, "start": int(places[first]), "end": int(places[last]) + 1}
                     for number, (edits, first, last) in sorted(shared.value.search(chars).items())
-                ]
+                ] + [{"item_id": key, "edits": 0, "start": start, "end": end} for key, start, end in shared.value.short.search(value or "")]
 
             return pd.Series([found(value) for value in texts], dtype="object")
 

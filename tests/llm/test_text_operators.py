@@ -159,6 +159,15 @@ def test_leaks_are_found_with_edits_and_clean_documents_left_alone(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = ["月亮为什么会发光？", "Who built it?", "who built it", "की", "?!"]
+    texts = ["问题：月亮为什么会发光？因为", "So: WHO  built it, then", "who built items", "कि", "", None, "x की", "月亮为什么"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0, 0, "月亮为什么会发光"), (1, 1, 0, "WHO  built it"), (1, 2, 0, "WHO  built it"), (6, 3, 0, "की")}
+
+
 @pytest.mark.parametrize("job", ["near", "counts", "bpe"])
 def test_empty_tables_give_empty_results(docs, job):
     none = docs.limit(0)
