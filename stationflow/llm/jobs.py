@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import bytebpe, chat, decontaminate, language, pagetree, sharding, simhash, tokencount, tokenfiles, vptree
+from stationflow.llm import bytebpe, chat, decontaminate, hostrules, language, pagetree, sharding, simhash, tokencount, tokenfiles, vptree
 from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources.tables import table_path
 
@@ -84,3 +84,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return pagetree.extract(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether it passes the rules for itself and for its host."""
+    return hostrules.judge(_table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stationflow.sinks.workspace import shared_root
+from stationflow.sinks.workspace import fresh_folder, shared_root
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -12,3 +12,11 @@ def cut(df: DataFrame) -> DataFrame:
     steps neither recompute it nor depend on the executors that made it."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under ``spark.checkpoint.dir`` and read again,
+    so that later steps read only the columns they need."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
