@@ -51,26 +51,28 @@ def most_affected(found: list[str]) -> int:
     return max(touched.values(), default=0)
 
 
-def _gram_table(vocabulary: DataFrame, frequent: dict[str, int], longest: int) -> DataFrame:
-    """For each word its ``grams``, how many of them a word one edit away must ``share``, and the ``rare`` ones of which it has at least one."""
+def rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
+    """The rarest of a word's grams with their places: so many that an edit leaves one of them untouched.
+
+    Of the grams that are left, the rarest has no rarer ones before it but those touched. So it is
+    among these in the other word as well, as far from the start or from the end.
+    """
+    found = grams(word, frequent, longest)
+    order = sorted((frequent.get(gram, 0), gram, place) for place, gram in enumerate(found))
+    last = order[most_affected(found)][:2]
+    return [(gram, place) for count, gram, place in order if (count, gram) <= last]
+
+
+def _listed(vocabulary: DataFrame, frequent: dict[str, int], longest: int) -> DataFrame:
+    """``word``, ``size``, ``gram``, ``start`` and ``end`` for the rarest grams of every word; places are counted from the word's start and end."""
     shared = vocabulary.sparkSession.sparkContext.broadcast(frequent)
 
-    @F.pandas_udf("grams array<string>, share int, rare array<string>")
-    def of(column: pd.Series) -> pd.DataFrame:
-        rows = []
-        for word in column:
-            found = grams(word, shared.value, longest)
-            affected = most_affected(found)
-            seen: Counter[str] = Counter()
-            numbered = []  # repeats of a gram are told apart by their number
-            for gram in found:
-                numbered.append(gram + "\0" * seen[gram])
-                seen[gram] += 1
-            order = sorted(numbered, key=lambda g: (shared.value.get(g.rstrip("\0"), 0), g))
-            rows.append((numbered, len(found) - affected, order[: affected + 1]))
-        return pd.DataFrame(rows, columns=["grams", "share", "rare"])
+    @F.pandas_udf("array<struct<gram: string, start: int>>")
+    def of(column: pd.Series) -> pd.Series:
+        return pd.Series([[{"gram": g, "start": k} for g, k in rarest_grams(word, shared.value, longest)] for word in column], dtype="object")
 
-    return vocabulary.select("word", F.length("word").alias("size"), of("word").alias("g")).select("word", "size", "g.*")
+    listed = vocabulary.select("word", F.length("word").alias("size"), F.inline(of("word")))
+    return listed.withColumn("end", F.col("size") - F.col("start"))
 
 
 def _frequent_grams(vocabulary: DataFrame, longest: int) -> dict[str, int]:
@@ -94,19 +96,18 @@ def near_words(vocabulary: DataFrame, min_length: int = 6) -> DataFrame:
     if min_length < SHORTEST_GRAM + 3:
         raise ValueError("words must have at least 5 characters")
     longest = min_length - SHORTEST_GRAM
-    table = stored(_gram_table(vocabulary, _frequent_grams(vocabulary, longest), longest), "grams")
-    a = table.withColumn("gram", F.explode("rare")).withColumn("other", F.explode(F.array("size", F.col("size") + 1))).alias("a")
-    b = table.withColumn("gram", F.explode("rare")).alias("b")
-    enough = F.size(F.array_intersect("a.grams", "b.grams")) >= F.greatest("a.share", "b.share")
-    candidates = a.join(
-        b,
-        (F.col("a.gram") == F.col("b.gram"))
-        & (F.col("a.other") == F.col("b.size"))
-        & ((F.col("a.size") < F.col("b.size")) | (F.col("a.word") < F.col("b.word")))
-        & enough
-        & (F.levenshtein("a.word", "b.word", 1) == 1),
-    )
-    return candidates.select(F.col("a.word").alias("a"), F.col("b.word").alias("b")).distinct()
+    listed = stored(_listed(vocabulary, _frequent_grams(vocabulary, longest), longest), "grams")
+
+    def key(side: str, size: Column) -> Column:
+        return F.xxhash64("gram", F.lit(side), side, size)
+
+    size = F.col("size")
+    # the shorter word, or either of two equally long ones, looks for words of its size and of the next
+    a = listed.select("word", "size", F.explode(F.array(key("start", size), key("start", size + 1), key("end", size + 1))).alias("key")).alias("a")
+    b = listed.select("word", "size", F.explode(F.array(key("start", size), key("end", size))).alias("key")).alias("b")
+    once = (F.col("a.size") < F.col("b.size")) | (F.col("a.word") < F.col("b.word"))
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & once & (F.levenshtein("a.word", "b.word", 1) == 1))
+    return met.select(F.col("a.word").alias("a"), F.col("b.word").alias("b")).distinct()
 
 
 def _roots(forms: DataFrame, steps: int) -> DataFrame:
