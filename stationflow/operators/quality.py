@@ -64,6 +64,21 @@ def quality_report(readings: DataFrame) -> DataFrame:
     ).select("check", "failures", (F.col("failures") == 0).alias("passed"), "rows")
 
 
+def checks_by_run(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id``, its number of clean ``readings`` and the failures of each check, for every
+    run in ``runs(run_id)``, also those without readings."""
+    totals = readings.groupBy(F.col("run_id").alias("_run")).agg(*_check_totals())
+    n, nothing = F.coalesce("n", F.lit(0)), F.lit(0).cast("long")
+    joined = runs.select("run_id").distinct().join(totals, F.col("run_id").eqNullSafe(F.col("_run")), "left")
+    return joined.select(
+        "run_id",
+        n.alias("readings"),
+        F.when(n == 0, 1).otherwise(0).cast("long").alias("not_empty"),
+        F.coalesce("null_temp", nothing).alias("temp_not_null"),
+        F.coalesce("bad_humidity", nothing).alias("humidity_range"),
+    )
+
+
 def failed_checks(readings: DataFrame) -> list[str]:
     """Names of failing checks (one small action returning at most three rows)."""
     return [r["check"] for r in quality_report(readings).filter(~F.col("passed")).collect()]

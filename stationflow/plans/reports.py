@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import cleaning, quality, reports, summaries, timeline
+from stationflow.operators import cleaning, profile, quality, reports, summaries, timeline
 from stationflow.plans import sqlparts as q
 from stationflow.plans.readings import clean, staged
-from stationflow.schemas import SUMMARY_MEASURES
+from stationflow.schemas import FLAT, SUMMARY_MEASURES
+from stationflow.sinks import pages
+from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources.tables import read_table
 
 
@@ -210,6 +212,30 @@ UNION ALL SELECT 'humidity_range', bad, bad = 0, n FROM t
 """
 
 
+def run_quality_reports(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """A profile of every staged column for each run, also written as one page per run with
+    the pre-load checks, to ``reports`` or a new folder under the shared checkpoint folder."""
+    folder = fresh_folder(spark, "quality-reports")
+    batch = staged(spark, data_dir)
+    profile.profile_columns(batch).write.parquet(f"{folder}/profiles")
+    profiles = spark.read.parquet(f"{folder}/profiles")
+    checks = quality.checks_by_run(cleaning.clean_each_run(batch), profiles)
+    pages.write_pages(pages.quality_pages(profiles, checks), reports or f"{folder}/reports")
+    return profiles
+
+
+RUN_QUALITY_REPORTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT run_id, '{name}' AS column_name, count(*) AS rows, count(*) - count({name}) AS nulls,
+       {f'count(*) FILTER (WHERE isnan({name}))' if kind == "double" else '0'} AS nans,
+       count(DISTINCT {f'CASE WHEN NOT isnan({name}) THEN {name} + 0.0 END' if kind == "double" else name}) AS distinct_values,
+       CAST({'NULL' if kind == "string" else f'min({name}) FILTER (WHERE NOT isnan(CAST({name} AS DOUBLE)))'} AS DOUBLE) AS min_value,
+       CAST({'NULL' if kind == "string" else f'max({name}) FILTER (WHERE NOT isnan(CAST({name} AS DOUBLE)))'} AS DOUBLE) AS max_value
+FROM staged_readings GROUP BY run_id"""
+    for name, kind in ((f.name, f.dataType.typeName()) for f in FLAT.fields)
+)
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading keys that repeat within the batch or already exist in the readings table."""
     batch = cleaning.parse_times(cleaning.drop_incomplete(staged(spark, data_dir)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from stationflow.functions import parse_iso_ntz
 from stationflow.schemas import REPLY, STAMPED_REPLY
 from stationflow.sinks.workspace import shared_root
 
@@ -36,9 +37,26 @@ def reply_of(parsed: Column) -> Column:
     return F.get(parsed["only"], 0)
 
 
-def json_values(text: Column, kind: str = "string") -> Column:
-    """The JSON values that a text holds one after the other, or null if it is not valid JSON."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", JSON_OPTIONS)
+def only_value(text: Column, kind: str = "string") -> Column:
+    """The JSON value that a text holds, or null if it is not valid JSON or holds other than one value.
+
+    A mark made from the text follows it, so a text that ends the array early, or holds
+    several values, does not have the mark in second place.
+    """
+    mark = F.hex(F.xxhash64(text))
+    before, after, marked = ("[", "]", F.array(mark)) if kind.startswith("array") else ("", "", mark)
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',{before}"'), mark, F.lit(f'"{after}]')), f"array<{kind}>", JSON_OPTIONS)
+    return F.when((F.size(values) == 2) & (F.get(values, F.lit(1)) == marked), F.get(values, F.lit(0)))
+
+
+def ends_after_value(text: Column) -> Column:
+    """Whether a text that is valid as the only element of an array is valid by itself.
+
+    A text can also close that array, and go on. In place of an object's value it then
+    breaks the object, as what may follow there never fits both.
+    """
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), f"struct<other: boolean, {CORRUPT}: string>", JSON_OPTIONS)
+    return F.coalesce(inside[CORRUPT].isNull(), F.lit(False))
 
 
 def _text_fields(kind: DataType) -> DataType | None:
@@ -86,8 +104,8 @@ def corrupt_reason(text: Column, parsed: Column) -> Column:
 
     Whether a text is valid JSON is only asked for rows already known to be corrupt.
     """
-    bad = parsed[CORRUPT].isNotNull() | reply_of(parsed).isNull() | (F.size(parsed["only"]) != 1)
-    valid = F.coalesce(F.size(json_values(text)) == 1, F.lit(False))
+    bad = parsed[CORRUPT].isNotNull() | reply_of(parsed).isNull() | (F.size(parsed["only"]) != 1) | ~ends_after_value(text)
+    valid = only_value(text).isNotNull() | (F.btrim(text, F.lit(" \t\n\r")) == "null")
     return F.when(F.coalesce(bad, F.lit(True)), F.when(valid, F.lit("wrong_type")).otherwise(F.lit("invalid_json"))).when(
         wrong_text(text, parsed), F.lit("wrong_type")
     )
@@ -128,6 +146,25 @@ def successful(fetch_log: DataFrame) -> Column:
     return (F.col("status") == 200) & F.col("error").isNull() & F.col("body").isNotNull()
 
 
+#: The part of a reply that holds air quality.
+AIR_REPLY = "struct<id: bigint, air: struct<aqi: int, pm2_5: double>>"
+
+
+def air_quality(fetch_log: DataFrame) -> DataFrame:
+    """The air-quality measurements among successful replies: ``id``, ``extracted_at``, ``aqi`` and ``pm2_5``.
+
+    A measurement needs a station id, a number ``pm2_5`` and a time; ``aqi`` is null unless it
+    is a whole number. Other faults in a reply don't matter, as long as it is valid JSON.
+    """
+    body, reply = F.col("body"), F.from_json(F.col("body"), AIR_REPLY, JSON_OPTIONS)
+    # most replies have no air quality, and are not parsed; a key may be written with escapes
+    maybe = fetch_log.where(successful(fetch_log) & (body.contains('"air"') | body.contains("\\u00")))
+    found = maybe.where(only_value(body).isNotNull()).select(reply.alias("reply"), parse_iso_ntz(F.col("extracted_at")).alias("extracted_at"))
+    return found.select("reply.id", "extracted_at", "reply.air.aqi", "reply.air.pm2_5").where(
+        F.col("id").isNotNull() & F.col("extracted_at").isNotNull() & F.col("pm2_5").isNotNull()
+    )
+
+
 def parse_fetch_bodies(fetch_log: DataFrame) -> DataFrame:
     """Successful fetch_log rows with ``_reply`` (parsed) and ``reason`` (null when good)."""
     return (
@@ -191,10 +228,7 @@ def read_array_files(spark, path: str) -> DataFrame:
 def split_archive(files: DataFrame) -> DataFrame:
     """Add ``_elements`` (array of element JSON texts, null when the content is
     not a valid JSON array) and ``status`` ('ok', 'empty' or 'invalid')."""
-    values = json_values(F.col("content"), "array<string>")
-    return files.withColumn("_values", values).withColumn(
-        "_elements", F.when(F.size("_values") == 1, F.get("_values", F.lit(0)))
-    ).drop("_values").withColumn(
+    return files.withColumn("_elements", only_value(F.col("content"), "array<string>")).withColumn(
         "status",
         F.when(F.col("_elements").isNull(), F.lit("invalid"))
         .when(F.size("_elements") == 0, F.lit("empty"))

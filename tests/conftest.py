@@ -12,6 +12,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("stationflow-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")

@@ -22,6 +22,10 @@ from stationflow.sources import fetch, replies
         ('{"name":null,"extra":{"name":5}}', None),
         ('{"name":"A"} trailing', "invalid_json"),
         ('{"name":"A"},{"name":"B"}', "invalid_json"),
+        ('{"name":"A"}]} x', "invalid_json"),
+        ('{"name":"A"}],"only":[{"name":"B"}', "invalid_json"),
+        ('{"name":"A"},"x":{"name":"B"}', "invalid_json"),
+        ('{"name":"A"}}', "invalid_json"),
         ('{"name":5}', "wrong_type"),
         ('{"weather":[{"main":{"a":1}}]}', "wrong_type"),
         ('{"main":{"temp":"NaN"}}', "wrong_type"),
@@ -37,17 +41,19 @@ def test_corrupt_replies(spark, body, reason):
 
 def test_archive_file_keeps_its_good_elements(spark):
     good, twice, bad = '{"name":"A"}', '{"name":"A","name":"B"}', '{"name":7}'
-    contents = [f"[{good},{twice},{bad}]", "[]", f"[{good}", good, f"[{good}] x", None]
+    contents = [f"[{good},{twice},{bad}]", "[]", f"[{good}", good, f"[{good}] x", None, f"[{good}]] trailing text"]
     files = spark.createDataFrame([(str(k), "r", None, c) for k, c in enumerate(contents)], "file_name string, run_id string, written_at timestamp_ntz, content string")
     found = {r["file_name"]: (r["status"], r["good"], r["corrupt"]) for r in replies.archive_file_stats(files).collect()}
-    assert found == {"0": ("ok", 2, 1), "1": ("empty", 0, 0)} | dict.fromkeys("2345", ("invalid", 0, 0))
+    assert found == {"0": ("ok", 2, 1), "1": ("empty", 0, 0)} | dict.fromkeys("23456", ("invalid", 0, 0))
 
 
-def test_archive_file_above_128_mb_is_read(spark):
-    files = spark.range(1).selectExpr(
+def test_archive_file_above_128_mb_is_read(spark, scratch):
+    # written first: from constants alone, the text would be put together while planning
+    spark.range(1).selectExpr(
         "'big' as file_name", "'r' as run_id", "cast(null as timestamp_ntz) as written_at",
-        """concat('[', array_join(array_repeat(concat('{"name":"A","pad":"', repeat('x', 1000000), '"}'), 140), ','), ']') as content""",
-    )
+        """concat('[', array_join(array_repeat(concat('{"name":"A","pad":"', repeat(cast(id as string), 1000000), '"}'), 140), ','), ']') as content""",
+    ).write.parquet(f"{scratch}/files")
+    files = spark.read.parquet(f"{scratch}/files")
     assert replies.split_archive(files).selectExpr("status", "size(_elements) as n").first() == ("ok", 140)
 
 
