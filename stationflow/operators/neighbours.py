@@ -4,7 +4,7 @@ Stations are points on a sphere in space, so neither the poles nor the 180th
 meridian is a special case. Space is cut into cubic cells. A station looks for
 neighbours in its own cell and the 26 around it, which hold everything within one
 cell width; if enough are found that near, no others can be nearer. The few
-stations that are still short of neighbours look again in cells four times as
+stations that are still short of neighbours look again in cells twice as
 wide, until the cells hold the whole globe.
 """
 
@@ -21,6 +21,9 @@ from stationflow.sinks.workspace import shared_root
 
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
+#: The search starts with cells that hold no more stations than this, or are about ten metres wide.
+CROWD = 100
+FINEST = 20
 
 
 def half_chord_squared(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -70,17 +73,24 @@ def compare_with_neighbours(reports: DataFrame, k: int = 5) -> DataFrame:
     # of many stations in one place, only the first can be among anyone's nearest
     here = Window.partitionBy("day", "lat", "lon").orderBy("id")
     targets = placed.withColumn("place", F.row_number().over(here)).where(F.col("place") <= k + 1).drop("place").checkpoint()
-    most = placed.groupBy("day").count().agg(F.max("count")).first()[0] or 1
+    most, left = placed.groupBy("day").count().agg(F.max("count"), F.sum("count")).first()
+    # cells as wide as a circle that holds k others if stations are spread evenly, and smaller where they crowd
+    halvings = math.ceil(math.log2((most or 1) / (k + 1) + 1) / 2)
+    while left and halvings < FINEST and targets.groupBy("day", *_cells(2 / 2**halvings)).count().agg(F.max("count")).first()[0] > CROWD:
+        halvings += 1
     found, seekers = [], placed
-    for level in range(math.ceil(math.log(math.sqrt(most), 4)) + 1, -1, -1):
-        width = 2 / 4**level  # two is the width of the globe
-        near = _nearest(seekers, targets, k, width).checkpoint()
-        if level:
+    while left and halvings >= 0:
+        width = 2 / 2**halvings  # two is the width of the globe
+        near = _nearest(seekers, targets, k, width)
+        if halvings:
             near = near.where((F.col("neighbours") == k) & (2 * F.sqrt("reach") <= width * (1 - 1e-9)))
-            seekers = seekers.join(near, ["id", "day"], "left_anti").checkpoint()
+        near = near.checkpoint()
+        left -= near.count()
+        seekers = seekers.join(near, ["id", "day"], "left_anti")
         found.append(near)
-        if seekers.isEmpty():
-            break
+        halvings -= 1
+    if not found:
+        found = [_nearest(placed, targets, k, 2)]
     compared = reports.join(reduce(DataFrame.unionByName, found), ["id", "day"], "left")
     return compared.select(
         *reports.columns,
