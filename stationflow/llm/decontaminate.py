@@ -263,6 +263,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return found.select("doc_id", F.inline("leaks"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; null texts stay."""
-    return docs.where(F.size(leaks(F.col(text_col), benchmark, **options)) == 0)
+def _size(text: Column) -> Column:
+    """How many letters, digits and spaces of a text count."""
+
+    @F.pandas_udf("int")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(fold(value or "")[0]) for value in texts], dtype="int32")
+
+    return of(text)
+
+
+def short_items(benchmark: DataFrame, q: int = 10, text_col: str = "text") -> DataFrame:
+    """The items of ``benchmark`` with fewer than ``2 q`` letters, digits and spaces, which :func:`drop_leaks` does not look for."""
+    return benchmark.where(_size(F.col(text_col)) < 2 * q)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", q: int = 10, **options) -> DataFrame:
+    """``docs`` without those that hold a benchmark item; null texts stay.
+
+    Items shorter than ``2 q`` characters are no reason to drop a document, as common words
+    would be enough; :func:`short_items` lists them, and :func:`find_leaks` finds them too.
+    """
+    long = benchmark.where(_size(F.col("text")) >= 2 * q)
+    return docs.where(F.size(leaks(F.col(text_col), long, q=q, **options)) == 0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from random import Random
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 FEATURES = 4096
 PAGES_AT_ONCE = 200
+#: Ends of sentences in several scripts.
+STOPS = "[.!?。！？।؟]"
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SILENT = frozenset("script style template noscript title textarea select button svg iframe object".split())
@@ -49,9 +52,15 @@ class Page:
 
 
 class _Reader(HTMLParser):
-    def __init__(self):
+    """Builds a page's tree. ``label_attribute`` names the attribute that labels training pages."""
+
+    def __init__(self, label_attribute: str | None = None):
         super().__init__(convert_charrefs=True)
-        self.page, self.open = Page(), [0]
+        self.page, self.open, self.label_attribute = Page(), [0], label_attribute
+
+    def parse_marked_section(self, i, report=1):
+        # outside of XML, <![ begins a comment that ends at the next >
+        return self.parse_bogus_comment(i)
 
     def _add(self, tag, words="", text="", label=None) -> int:
         page, above = self.page, self.open[-1]
@@ -81,7 +90,7 @@ class _Reader(HTMLParser):
             self.page.flow.append(-1)
         given = dict(attrs)
         words = " ".join(given.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        label = given.get("data-article")
+        label = given.get(self.label_attribute) if self.label_attribute else None
         node = self._add(tag, words, label=None if label is None else int(label))
         if tag == "br":
             self.handle_data(" ")
@@ -101,22 +110,46 @@ class _Reader(HTMLParser):
             self.page.flow.append(self._add(None, text=data))
 
 
-def read_page(html: str | None) -> Page:
+def read_page(html: str | None, label_attribute: str | None = None) -> Page:
     """Parse a page as far as it goes; unclosed and stray tags are tolerated, character references decoded."""
-    reader = _Reader()
-    reader.feed(html or "")
-    reader.close()
+    reader = _Reader(label_attribute)
+    try:
+        reader.feed(html or "")
+        reader.close()
+    except AssertionError:  # the parser's answer to markup it has no rule for; what was read before stays
+        pass
     return reader.page
 
 
-def _features(page: Page, node: int) -> set[str]:
-    tag = page.tag[node]
-    above = page.tag[page.parent[node]] if node else ""
-    if tag is None:
-        text = page.text[node]
-        return {"text", f"size {min(9, len(text.strip()).bit_length())}", f"stops {min(3, len(re.findall('[.!?]', text)))}", f"text in {above}"}
-    words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", page.words[node]).lower())
-    return {"element", f"tag {tag}", f"tag {tag} in {above}", *(f"word {w.removesuffix('s')}" for w in words)}
+def _amounts(page: Page) -> tuple[list[int], list[int]]:
+    """For each node the characters of text in it, and how many of them are in links."""
+    text, linked = [len(t.strip()) for t in page.text], [0] * len(page.text)
+    for node in range(len(text) - 1, 0, -1):
+        if page.tag[node] == "a":
+            linked[node] = text[node]
+        text[page.parent[node]] += text[node]
+        linked[page.parent[node]] += linked[node]
+    return text, linked
+
+
+def _features(page: Page) -> Iterator[set[str]]:
+    """What speaks for or against each node of a page being part of the article."""
+    amount, linked = _amounts(page)
+    for node, tag in enumerate(page.tag):
+        above = page.tag[page.parent[node]] if node else ""
+        if tag is None:
+            text = page.text[node]
+            yield {"text", f"size {min(9, len(text.strip()).bit_length())}", f"stops {min(3, len(re.findall(STOPS, text)))}", f"text in {above}"}
+            continue
+        found = {"element", f"tag {tag}", f"tag {tag} in {above}"}
+        for name in page.words[node].split():
+            words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
+            # a word says more alone than as part of a longer name
+            found |= {f"{'word' if len(words) == 1 else 'part'} {w.removesuffix('s')}" for w in words}
+        if _kind(tag) == 2:
+            share = 4 * linked[node] // (amount[node] or 1)
+            found |= {f"holds {min(12, amount[node].bit_length())}", f"links {share}"}
+        yield found
 
 
 def _kind(tag: str | None) -> int:
@@ -134,7 +167,7 @@ class Forest:
         self.kind = np.array([_kind(t) for p in pages for t in p.tag])
         order = np.argsort(depth, kind="stable")
         self.levels = np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
-        hashed = [[zlib.crc32(f.encode()) % FEATURES for f in _features(p, k)] for p in pages for k in range(len(p.tag))]
+        hashed = [[zlib.crc32(f.encode()) % FEATURES for f in found] for p in pages for found in _features(p)]
         self.owner = np.repeat(np.arange(len(hashed)), [len(h) for h in hashed])
         self.feature = np.array([x for h in hashed for x in h])
 
@@ -196,8 +229,15 @@ div.newsletter div.subscribe form form.search div.login-form div.share div.socia
 div.comment ol.comment-list div.reader-comments div.discussion div.replies div.responses div.popup div.modal div.disclaimer div.tags""".split()
 
 
+#: Class names that say nothing.
+PLAIN = "wrap inner row col grid box block item module layout region panel left right center css sc".split()
+
+
 def labelled_pages(count: int = 300, seed: int = 1) -> list[Page]:
-    """Training pages put together from common layouts; ``data-article`` marks what belongs to the article."""
+    """Training pages put together from common layouts; the attribute ``label`` marks what belongs to the article.
+
+    Some class names mean nothing, and some articles have one that otherwise marks something else.
+    """
     draw = Random(seed)
 
     def words(low: int, high: int, stop: str = "") -> str:
@@ -212,12 +252,14 @@ def labelled_pages(count: int = 300, seed: int = 1) -> list[Page]:
     def element(spec: str, inner: str, label: int | None = None) -> str:
         tag, kind, name = re.fullmatch(r"(\w+)([.#]?)(.*)", spec).groups()
         named = f' {"class" if kind == "." else "id"}="{name}"' if kind else ""
-        return f"<{tag}{named}" + ("" if label is None else f' data-article="{label}"') + f">{inner}</{tag}>"
+        return f"<{tag}{named}" + ("" if label is None else f' label="{label}"') + f">{inner}</{tag}>"
+
+    def menu() -> str:
+        return "<ul>" + "".join(f"<li><a>{words(1, 4)}</a></li>" for _ in range(draw.randint(1, 8))) + "</ul>"
 
     def clutter() -> str:
-        links = "".join(f"<li><a>{words(1, 4)}</a></li>" for _ in range(draw.randint(1, 8)))
-        inner = draw.choice([f"<ul>{links}</ul>", prose(), f"<p>{prose()}</p>", f"<h3>{words(1, 4)}</h3><p>{prose()}</p>", words(1, 12), f"<div><p>{prose()}</p><p>{prose()}</p></div>"])
-        return element(draw.choice(CLUTTER), inner, 0)
+        inner = draw.choice([menu(), prose(), f"<p>{prose()}</p>", f"<h3>{words(1, 4)}</h3><p>{prose()}</p>", words(1, 12), f"<div><p>{prose()}</p><p>{prose()}</p></div>"])
+        return element(draw.choice(CLUTTER), inner, 0) if draw.random() < 0.95 else element(f"div.{draw.choice(PLAIN)}", menu(), 0)
 
     def article() -> str:
         blocks = [f"<p>{prose()}</p>" for _ in range(draw.randint(1, 9))]
@@ -230,14 +272,30 @@ def labelled_pages(count: int = 300, seed: int = 1) -> list[Page]:
             blocks.insert(draw.randint(1, len(blocks)), clutter())
         return "".join(blocks)
 
+    def misnamed(inner: str) -> str:
+        """An article, or the longer part of one, whose class holds a word that usually marks something else."""
+        word = draw.choice([spec.partition(".")[2] for spec in CLUTTER if "." in spec]).split("-")[0]
+        whole = element(f"div.{word}-{draw.choice(['history', 'story', 'report', 'essay', 'topic'])}", inner, 1)
+        return element(draw.choice(["main", "article", "div.content"]), whole, 1)
+
     def page() -> str:
-        body = "".join(clutter() for _ in range(draw.randint(0, 5))), element(draw.choice(ARTICLES), article(), 1), "".join(clutter() for _ in range(draw.randint(0, 5)))
-        inner = "".join(body)
+        before, after = ("".join(clutter() for _ in range(draw.randint(0, 5))) for _ in range(2))
+        kind = draw.random()
+        if kind < 0.1:  # text directly in the body
+            text = article() if draw.random() < 0.5 else "<br>".join(prose() for _ in range(draw.randint(1, 5)))
+            return f'<html><head><title>{words(2, 9)}</title></head><body label="1">{before}{text}{after}</body></html>'
+        if kind < 0.15:  # a table that places the parts of the page
+            return f'<html><body><table><tr><td label="0">{menu()}</td><td label="1">{article()}</td></tr></table>{after}</body></html>'
+        if kind < 0.3:
+            middle = misnamed(article())
+        else:
+            middle = element(f"div.{draw.choice(PLAIN)}" if kind < 0.4 else draw.choice(ARTICLES), article(), 1)
+        inner = before + middle + after
         if draw.random() < 0.3:
-            inner = element(draw.choice(["div", "div.wrapper", "div#page", "div.container"]), inner)
+            inner = element(draw.choice(["div", "div.wrapper", "div#page", "div.container", f"div.{draw.choice(PLAIN)}"]), inner)
         return f"<html><head><title>{words(2, 9)}</title></head><body>{inner}</body></html>"
 
-    return [read_page(page()) for _ in range(count)]
+    return [read_page(page(), label_attribute="label") for _ in range(count)]
 
 
 def article_text(page: Page, article: np.ndarray) -> str:
@@ -271,6 +329,8 @@ def main_text(html: Column, pages: DataFrame, model: TreeModel) -> Column:
 
 
 def extract(pages: DataFrame, model: TreeModel | None = None, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """One row per row of ``pages``: ``page_id``, ``url`` and ``text``."""
+    """One row per row of ``pages``: ``page_id``, ``url`` and ``text``, which is empty for null and
+    empty pages and where no article is found. Broken markup never fails: of a page that
+    cannot be read to its end, the part before counts. Other columns are not read."""
     text = main_text(F.col(html_col), pages, model or train(labelled_pages()))
     return pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), text.alias("text"))

@@ -54,13 +54,12 @@ def most_affected(found: list[str]) -> int:
 def rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
     """The rarest of a word's grams with their places: so many that an edit leaves one of them untouched.
 
-    Of the grams that are left, the rarest has no rarer ones before it but those touched. So it is
+    Of the grams that are left, the first in this order comes after touched ones only. So it is
     among these in the other word as well, as far from the start or from the end.
     """
     found = grams(word, frequent, longest)
     order = sorted((frequent.get(gram, 0), gram, place) for place, gram in enumerate(found))
-    last = order[most_affected(found)][:2]
-    return [(gram, place) for count, gram, place in order if (count, gram) <= last]
+    return [(gram, place) for _, gram, place in order[: most_affected(found) + 1]]
 
 
 def _listed(vocabulary: DataFrame, frequent: dict[str, int], longest: int) -> DataFrame:

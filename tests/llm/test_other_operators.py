@@ -87,3 +87,30 @@ def test_page_model_holds_on_pages_it_has_not_seen():
     label = np.concatenate([p.label for p in pages])
     text = forest.kind == 0
     assert ((article > 0.5) == label)[text].mean() > 0.98
+
+
+WALL = "The harbour wall was built in two summers. Nobody had asked for it, and few knew who paid."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<nav><a>Home</a></nav><![foo]><article><p>{WALL}</p></article>", WALL),
+        (f"<main label='x' data-article='tide-42'><p>{WALL}</p></main>", WALL),
+        (f"<main><h1>Clubs</h1><div class='social-history'><p>{WALL}</p><p>{WALL}</p></div></main><footer>Contact us</footer>", f"Clubs\n{WALL}\n{WALL}"),
+        (f"<body>{WALL} {WALL}</body>", f"{WALL} {WALL}"),
+        (f"<div class='c1'><div class='c7'><h2>Walls</h2><p>{WALL} {WALL}</p><p>{WALL}</p></div><div class='c8'><ul><li><a>One</a></li><li><a>Two</a></li></ul></div></div>", f"Walls\n{WALL} {WALL}\n{WALL}"),
+        ("<article><p>港の壁は二つの夏に建てられた。</p></article><aside class='sidebar'>人気</aside>", "港の壁は二つの夏に建てられた。"),
+        (f"<section><h1>T</h1><p>{WALL}</p></section><section class='comments'><p>{WALL}</p></section><![CDATA[ x", f"T\n{WALL}"),
+        ("<!", ""),
+    ],
+)
+def test_article_is_found_on_pages_unlike_those_learnt_from(tree_model, page, text):
+    read = pagetree.read_page(page)
+    article, _ = tree_model.marginals(pagetree.Forest([read]))
+    assert pagetree.article_text(read, article) == text
+
+
+@pytest.fixture(scope="module")
+def tree_model():
+    return pagetree.train(pagetree.labelled_pages())

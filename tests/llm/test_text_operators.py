@@ -166,6 +166,8 @@ def test_short_items_are_found_as_whole_words(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["edits"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in decontaminate.find_leaks(docs, benchmark).collect()}
     assert found == {(0, 0, 0, "月亮为什么会发光"), (1, 1, 0, "WHO  built it"), (1, 2, 0, "WHO  built it"), (6, 3, 0, "की")}
+    assert decontaminate.drop_leaks(docs, benchmark).count() == len(texts)
+    assert {r["item_id"] for r in decontaminate.short_items(benchmark).collect()} == set(range(len(items)))
 
 
 @pytest.mark.parametrize("job", ["near", "counts", "bpe"])
