@@ -20,8 +20,9 @@ from stationflow.operators.quality import KeyConflictError, QualityCheckError
 from stationflow.operators.summaries import daily_summary
 from stationflow.plans import sqlparts as q
 from stationflow.plans.readings import clean, staged
+from stationflow.schemas import READING_COLUMNS
 from stationflow.sinks import archive, typed
-from stationflow.sinks.ids import reading_id
+from stationflow.sinks.ids import number_rows, reading_id
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources import replies
@@ -130,6 +131,13 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(spark, data_dir).select("city", "extracted_at", reading_id().alias("id"))
 
 
+def numbered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean readings with ids from 1 on, without gaps or collisions at any size."""
+    folder = fresh_folder(spark, "numbered")
+    clean(spark, data_dir).write.parquet(folder)
+    return number_rows(spark.read.parquet(folder), ("city", "extracted_at"))[0].select("id", *READING_COLUMNS)
+
+
 def transform_task(spark: SparkSession, staged_rows: DataFrame, readings_path: str, summary_path: str) -> None:
     """Clean a staged batch and summarise it, replacing whatever both paths held."""
     readings = cleaning.clean_readings(staged_rows)

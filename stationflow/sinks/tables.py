@@ -30,7 +30,8 @@ from stationflow.schemas import (
     SUMMARY_TABLE,
     SUMMARY_TABLE_COLUMNS,
 )
-from stationflow.sinks.ids import reading_id, summary_id
+from stationflow.sinks.ids import number_rows, reading_id, summary_id
+from stationflow.sinks.workspace import shared_root
 
 DAY = "ingested_date"
 READING_KEY = ("city", "extracted_at")
@@ -114,11 +115,16 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
 # -- readings table ----------------------------------------------------------------
 
 class ReadingsTable:
-    """Readings keyed by (city, extracted_at) with a surrogate id."""
+    """Readings keyed by (city, extracted_at) with a surrogate id.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Ids of new rows are hashes of their key or, with ``numbered``, the numbers after the
+    highest id so far. Use one kind for a table from its first row on, and one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, numbered: bool = False):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self.numbered = numbered
         self.last_appended = 0
 
     def create(self, rows: DataFrame | None = None) -> "ReadingsTable":
@@ -128,19 +134,40 @@ class ReadingsTable:
         if rows is None:
             rows = self.spark.createDataFrame([], READINGS_TABLE)
         rows = rows.select(*READINGS_TABLE_COLUMNS)
-        write_days(rows, self.path, "errorifexists", READING_KEY)
+        # The table comes last: if creating stops before it, the next call does all of this again.
         astray = rows.filter(~F.col(DAY).eqNullSafe(F.col("extracted_at").cast("date")))
-        astray.select(*READING_KEY).distinct().write.parquet(self.astray_path)
+        astray.select(*READING_KEY).distinct().write.mode("append").parquet(self.astray_path)
+        if self.numbered:
+            self._reserve(rows.agg(F.max("id")).first()[0] or 0)
+        write_days(rows, self.path, "errorifexists", READING_KEY)
         return self
 
+    @property
+    def numbers_path(self) -> str:
+        """The highest id given out by each load of a numbered table."""
+        return f"{self.path}_highest_ids"
+
+    def _reserve(self, highest: int) -> None:
+        self.spark.createDataFrame([(highest,)], "highest long").coalesce(1).write.mode("append").parquet(self.numbers_path)
+
+    def _with_ids(self, fresh: DataFrame) -> DataFrame:
+        if not self.numbered:
+            return fresh.withColumn("id", reading_id())
+        highest = self.spark.read.schema("highest long").parquet(self.numbers_path).agg(F.max("highest")).first()[0]
+        # numbered and written from one stored copy; numbers are taken before the rows are
+        # written, so a load that stops can leave a gap but never has its numbers given twice
+        shared_root(self.spark)
+        rows, last = number_rows(fresh.checkpoint(), READING_KEY, after=highest)
+        self._reserve(last)
+        return rows
+
     @property
     def astray_path(self) -> str:
         """Keys of rows the table was created with whose day is not that of their time.
 
-        A lookup by day misses them. Later appends always agree on the day. The
-        leading underscore keeps the folder out of scans of the table.
+        A lookup by day misses them. Later appends always agree on the day.
         """
-        return f"{self.path}/_keys_on_other_days"
+        return f"{self.path}_keys_on_other_days"
 
     def read(self) -> DataFrame:
         return read_partitioned(self.spark, self.path, READINGS_TABLE, READINGS_TABLE_COLUMNS)
@@ -165,7 +192,7 @@ class ReadingsTable:
     def _new_rows(self, batch: DataFrame, days) -> DataFrame:
         stored = self.keys_on(days)
         fresh = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_anti")
-        return fresh.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
+        return self._with_ids(fresh).select(*READINGS_TABLE_COLUMNS)
 
     def append_new(
         self, batch: DataFrame, days: Sequence[dt.date | None] | None = None, count: bool = False
@@ -197,7 +224,7 @@ class ReadingsTable:
                 repeated = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
                 if repeated:
                     raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
-                rows = batch.withColumn("id", reading_id()).select(*READINGS_TABLE_COLUMNS)
+                rows = self._with_ids(batch).select(*READINGS_TABLE_COLUMNS)
                 write_days(rows, self.path, "append", READING_KEY)
             return days
 

@@ -8,6 +8,7 @@ group is its row from the highest batch id.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch"
+log = logging.getLogger(__name__)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -45,8 +47,12 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructTy
     return log.groupBy(*keys).agg(pick).select(*keys, "_v.*")
 
 
-def run_available(stream: DataFrame, path: str, checkpoint: str, mode: str = "update"):
-    """Process everything available now into the changelog and stop."""
+def run_available(stream: DataFrame, path: str, checkpoint: str, mode: str = "update") -> int:
+    """Process everything available now into the changelog and stop.
+
+    Returns how many rows came too late for the watermark and were dropped. Dropping happens
+    after rows are partly grouped, so rows of one group can count as one.
+    """
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(changelog_writer(path))
@@ -54,5 +60,13 @@ def run_available(stream: DataFrame, path: str, checkpoint: str, mode: str = "up
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return query
+    late: dict[int, int] = {}
+    running = True
+    while running:  # progress is only kept for the latest batches
+        running = not query.awaitTermination(1)
+        for progress in query.recentProgress:
+            late[progress["batchId"]] = sum(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"])
+    dropped = sum(late.values())
+    if dropped:
+        log.warning("%d rows came too late for the watermark and were dropped", dropped)
+    return dropped

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from stationflow.plans import sqlparts as q
 from stationflow.plans import streams as S
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sources.replies import flat_from_fetch_log
@@ -46,9 +47,31 @@ def test_fetch_health(spark, odd):
 
 
 def test_quality_alerts_runs_and_rows(spark, odd):
-    got = {r["run_id"]: (r["rows"], r["null_temp"]) for r in S.stream_quality_alerts(spark, odd).collect()}
+    rows = S.stream_quality_alerts(spark, odd).collect()
     _, expected = duck(odd, S.STREAM_QUALITY_ALERTS_SQL)
-    assert got == {r[0]: (r[1], r[2]) for r in expected}
+    assert {r["run_id"]: (r["rows"], r["null_temp"]) for r in rows} == {r[0]: (r[1], r[2]) for r in expected}
+    # which of two rows with one key counts is open, but the verdict must follow from the figures
+    assert all(r["passed"] == (r["rows"] > 0 and not r["null_temp"] and not r["humidity_out_of_range"]) for r in rows)
+    _, (bounds,) = duck(odd, HUMIDITY_BOUNDS_SQL)
+    assert bounds[0] <= sum(r["humidity_out_of_range"] for r in rows) <= bounds[1]
+
+
+HUMIDITY_BOUNDS_SQL = f"""
+WITH {q.COMPLETE_CTE},
+k AS (SELECT min(CAST(humidity NOT BETWEEN 0 AND 100 AS INT)) AS least, max(CAST(humidity NOT BETWEEN 0 AND 100 AS INT)) AS most
+      FROM complete GROUP BY run_id, city, extracted_at)
+SELECT sum(least), sum(most) FROM k
+"""
+
+
+def test_rows_behind_the_watermark_are_reported(spark, sf001, scratch):
+    staged = spark.read.parquet(f"{sf001}/staged_readings.parquet").schema
+    for k, day in enumerate(("20", "21", "01", "22")):
+        known = {"run_id": f"r{k}", "city": "Riga", "temp_c": 1.0, "humidity": 50, "extracted_at": f"2026-03-{day}T05:00:00"}
+        spark.createDataFrame([tuple(known.get(f.name) for f in staged.fields)], staged).coalesce(1).write.parquet(f"{scratch}/staged/{k}")
+    for job in (jobs.dedup_readings, jobs.daily_summary):
+        stream = spark.readStream.schema(staged).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/staged")
+        assert changelog.run_available(job(stream), f"{scratch}/{job.__name__}", f"{scratch}/{job.__name__}-progress") == 1
 
 
 def test_archive_ingest_resumes_from_checkpoint(spark, odd, scratch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from stationflow.operators.quality import KeyConflictError, QualityCheckError
 from stationflow.plans import readings as R
 from stationflow.plans import tables as T
 from stationflow.sinks import archive
+from stationflow.sinks import tables as stored_tables
+from stationflow.sinks.ids import number_rows
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from tests.oracle import assert_same, rows_of
 
@@ -136,6 +139,42 @@ def test_surrogate_ids_stable_and_distinct(spark, sf001):
     assert a == b and len(set(a.values())) == len(a)
 
 
+def test_numbers_have_no_gaps_and_do_not_depend_on_partitions(spark, sf001):
+    rows = R.clean(spark, sf001).cache()
+    first, last = number_rows(rows, ("city", "extracted_at"), after=100, bucket_rows=50)
+    again, _ = number_rows(rows.repartition(3), ("city", "extracted_at"), after=100, bucket_rows=50)
+    ids = {(r["city"], r["extracted_at"]): r["id"] for r in first.collect()}
+    assert sorted(ids.values()) == list(range(101, last + 1)) and last == 100 + rows.count()
+    assert ids == {(r["city"], r["extracted_at"]): r["id"] for r in again.collect()}
+    assert number_rows(rows.limit(0), ("city",), after=7)[1] == 7
+    assert T.numbered_readings(spark, sf001).count() == rows.count()
+
+
+def test_numbered_table_keeps_its_ids(spark, sf001, scratch):
+    batch = R.clean(spark, sf001)
+    table = ReadingsTable(spark, f"{scratch}/r", numbered=True).create(spark.read.parquet(f"{sf001}/stored_readings.parquet"))
+    stored = Counter(rows_of(table.read()))
+    table.append_new(batch.filter("city < 'M'"))
+    once = Counter(rows_of(table.read()))
+    table.append_new(batch)
+    table.append_new(batch)
+    after = table.read()
+    assert not stored - once and not once - Counter(rows_of(after))
+    assert after.select("id").distinct().count() == after.count()
+
+
+def test_a_create_that_stopped_is_done_again(spark, sf001, scratch):
+    at = dt.datetime(2026, 3, 1, 5)
+    known = {"id": 1, "city": "Riga", "extracted_at": at}
+    stored = spark.read.parquet(f"{sf001}/stored_readings.parquet").schema
+    rows = spark.createDataFrame([tuple(known.get(f.name) for f in stored.fields)], stored)
+    with patch.object(stored_tables, "write_days", side_effect=RuntimeError("stopped")), pytest.raises(RuntimeError):
+        ReadingsTable(spark, f"{scratch}/r").create(rows)
+    table = ReadingsTable(spark, f"{scratch}/r").create(rows)
+    table.append_new(rows.drop("id").withColumn("ingested_date", F.lit(at.date())))
+    assert table.read().count() == 1
+
+
 def test_overwrite_outputs_twice_equals_once(spark, sf001, scratch):
     staged = R.staged(spark, sf001)
     for _ in range(2):
@@ -184,7 +223,7 @@ def test_mirror_real_files_byte_for_byte(spark, odd, scratch):
     assert first == Counter((f["file_name"], f["content"]) for f in files)
 
 
-def test_replay_archive_twice_changes_nothing(spark, odd):
+def test_replayed_archive_adds_each_key_once(spark, odd):
     out = T.replay_archive_to_tables(spark, odd)
     rows = out.collect()
     keys = Counter((r["city"], r["extracted_at"]) for r in rows)
