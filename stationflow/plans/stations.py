@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions import parse_iso_ntz
-from stationflow.operators import forecast, neighbours
+from stationflow.functions import is_raining, parse_iso_ntz, reading_date, row_digest
+from stationflow.operators import dashboard, forecast, neighbours, storms
 from stationflow.operators.asof import join_latest
 from stationflow.plans import sqlparts as q
+from stationflow.sinks.pages import write_dashboard
+from stationflow.sinks.workspace import fresh_folder
 from stationflow.sources.replies import air_quality
 from stationflow.sources.tables import read_table
 
@@ -32,8 +34,8 @@ def air_quality_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*polls.columns, "air.aqi", "air.pm2_5", age.alias("air_age_hours"))
 
 
-AIR_QUALITY_JOIN_SQL = f"""
-WITH good AS (
+MEASUREMENTS_CTE = f"""
+good AS (
     SELECT body, {q.parse_time('extracted_at')} AS measured FROM fetch_log
     WHERE status = 200 AND error IS NULL AND CASE WHEN json_valid(body) THEN json_type(body, '$.air') = 'OBJECT' END
 ), m AS (
@@ -44,7 +46,10 @@ WITH good AS (
       AND json_type(body, '$.air.pm2_5') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
 ), once AS (
     SELECT id, measured, max((aqi, pm2_5)) AS air FROM m GROUP BY id, measured
-), o AS (
+)"""
+
+AIR_QUALITY_JOIN_SQL = f"""
+WITH {MEASUREMENTS_CTE}, o AS (
     SELECT run_id, id, name AS city, {q.parse_time('_extracted_at')} AS extracted_at, main.temp AS temp_c, main.humidity AS humidity
     FROM observations
 )
@@ -54,6 +59,73 @@ FROM o ASOF LEFT JOIN once ON o.id = once.id AND o.extracted_at >= once.measured
 """
 
 
+def combined_dashboard(spark: SparkSession, data_dir: str, page: str | None = None) -> DataFrame:
+    """Observations, temperature and fine dust by country and day, with all totals.
+
+    The figures also go to an HTML page, in the new folder ``page`` or one under the shared checkpoint folder.
+    """
+    observations = read_table(spark, data_dir, "observations")
+    polls = observations.select(
+        "id",
+        parse_iso_ntz(F.col("_extracted_at")).alias("extracted_at"),
+        F.col("sys.country").alias("country"),
+        F.col("main.temp").alias("temp_c"),
+        F.coalesce(is_raining(F.get("weather", F.lit(0))["main"]), F.lit(False)).alias("rainy"),
+        row_digest(*observations.columns).alias("row"),
+    ).distinct()
+    joined = join_latest(polls, air_quality(read_table(spark, data_dir, "fetch_log")), ["id"], "extracted_at", "air")
+    folder = fresh_folder(spark, "dashboard")
+    dashboard.totals(joined.select("*", reading_date(F.col("extracted_at")).alias("date"), "air.pm2_5")).write.parquet(f"{folder}/figures")
+    figures = spark.read.parquet(f"{folder}/figures")
+    write_dashboard(figures, page or f"{folder}/page")
+    return figures
+
+
+COMBINED_DASHBOARD_SQL = f"""
+WITH {MEASUREMENTS_CTE}, o AS (
+    SELECT id, {q.parse_time('_extracted_at')} AS extracted_at, sys.country AS country, main.temp AS temp,
+           coalesce(weather[1].main IN ('Rain', 'Drizzle', 'Thunderstorm'), false) AS rainy
+    FROM (SELECT DISTINCT * FROM observations)
+), j AS (
+    SELECT o.*, CAST(extracted_at AS DATE) AS date, air[2] AS pm2_5
+    FROM o ASOF LEFT JOIN once ON o.id = once.id AND o.extracted_at >= once.measured
+)
+SELECT CASE grouping(country, date) WHEN 0 THEN 'country_day' WHEN 1 THEN 'country' WHEN 2 THEN 'day' ELSE 'all' END AS level,
+       country, date, count(*) AS observations, count(DISTINCT id) AS stations,
+       avg(temp) FILTER (WHERE NOT isnan(temp)) AS mean_temp, avg(pm2_5) FILTER (WHERE NOT isnan(pm2_5)) AS mean_pm2_5,
+       avg(pm2_5) FILTER (WHERE rainy AND NOT isnan(pm2_5)) AS rainy_pm2_5
+FROM j GROUP BY CUBE (country, date)
+"""
+
+
+def storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe observations joined into storms, so that each storm counts once."""
+    return storms.join_storms(storms.severe_observations(*(read_table(spark, data_dir, name) for name in ("observations", "stations"))))
+
+
+STORM_EVENTS_SQL = f"""
+WITH RECURSIVE o AS (
+    SELECT id, dt, max({q.round2('wind.speed')}) FILTER (WHERE NOT isnan(wind.speed)) AS wind,
+           bool_or(coalesce(weather[1].main = 'Thunderstorm', false)) AS stormy
+    FROM observations WHERE id IS NOT NULL AND dt IS NOT NULL GROUP BY id, dt
+), s AS (
+    SELECT row_number() OVER (ORDER BY dt, id) AS k, id, dt, wind, radians(lat) AS lat, radians(lon) AS lon
+    FROM o JOIN stations ON id = station_id
+    WHERE (stormy OR wind >= 15) AND abs(lat) <= 90 AND abs(lon) <= 180
+), near AS (
+    SELECT a.k AS a, b.k AS b FROM s a JOIN s b ON abs(a.dt - b.dt) <= 21600
+    WHERE 2 * 6371 * asin(sqrt(least(1, sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) <= 500
+), reached AS (
+    SELECT a, b FROM near UNION SELECT reached.a, near.b FROM reached JOIN near ON reached.b = near.a
+), roots AS (
+    SELECT a AS k, min(b) AS root FROM reached GROUP BY a
+)
+SELECT min(dt) AS start_dt, arg_min(id, k) AS start_id, max(dt) AS end_dt, count(*) AS observations,
+       count(DISTINCT id) AS stations, max(wind) AS max_wind
+FROM s JOIN roots USING (k) GROUP BY root
+"""
+
+
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily mean temperature beside that of the five nearest stations reporting that day."""
     observations, stations = (read_table(spark, data_dir, name) for name in ("observations", "stations"))

@@ -1,4 +1,4 @@
-"""Readable reports: one HTML page per run, written by the executors."""
+"""Readable reports: HTML pages that need no network, written by the executors."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from stationflow.operators.quality import CHECKS
 
 STYLE = "body{font:16px sans-serif;margin:2em}table{border-collapse:collapse;margin:1em 0}th,td{padding:.3em .8em;border-bottom:1px solid #ccc;text-align:right}th:first-child,td:first-child{text-align:left}.failed{color:#b00020;font-weight:bold}"
+#: A line of a page holds no control characters, so the writer adds nothing to it.
+PLAIN = {"extension": "html", "sep": "\x01", "quote": "", "escape": "", "lineSep": "\n"}
 FIGURES = ("rows", "nulls", "nans", "distinct_values", "min_value", "max_value")
 
 
@@ -56,9 +58,25 @@ def quality_pages(profiles: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
-    """Write every page to ``<path>/run_id=<run>/`` as an ``.html`` file; the folder must be new.
+    """Write every page to ``<path>/run_id=<run>/`` as an ``.html`` file; the folder must be new."""
+    pages.select("run_id", "page").write.partitionBy("run_id").options(**PLAIN).csv(path)
 
-    A page is a single line without control characters, so the writer adds nothing to it.
+
+def write_dashboard(figures: DataFrame, path: str) -> None:
+    """Write the rows of :func:`~stationflow.operators.dashboard.totals` as one ``.html`` file into the new folder ``path``.
+
+    The page has a table for each level, the shortest first. Each row is a line of the file, and
+    the lines are sorted and written one by one, so the page may be longer than memory.
     """
-    plain = {"extension": "html", "sep": "\x01", "quote": "", "escape": "", "lineSep": "\n"}
-    pages.select("run_id", "page").write.partitionBy("run_id").options(**plain).csv(path)
+    names = [c for c in figures.columns if c != "level"]
+    sections = {"all": "All observations", "day": "By day", "country": "By country", "country_day": "By country and day"}
+    cells = [as_text(F.round(c, 2) if c.startswith(("mean", "rainy")) else F.col(c)) for c in names]
+    part = F.coalesce(*(F.when(F.col("level") == level, F.lit(place)) for place, level in enumerate(sections)))
+    rows = figures.select(part.alias("part"), F.lit(1).alias("line"), "country", "date", _row(cells).alias("html"))
+    head = '<!DOCTYPE html><html lang="en"><head><meta charset="utf-8"><title>Weather and air quality</title>'
+    frame = [(-1, 0, f"{head}<style>{STYLE}</style></head><body><h1>Weather and air quality</h1>"), (len(sections), 0, "</body></html>")]
+    titles = "".join(f"<th>{name.replace('_', ' ')}</th>" for name in names)
+    for place, title in enumerate(sections.values()):
+        frame += [(place, 0, f"<h2>{title}</h2><table><tr>{titles}</tr>"), (place, 2, "</table>")]
+    lines = rows.unionByName(figures.sparkSession.createDataFrame(frame, "part int, line int, html string"), allowMissingColumns=True)
+    lines.repartition(1).sortWithinPartitions("part", "line", "country", "date").select("html").write.options(**PLAIN).csv(path)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stationflow.operators import forecast, neighbours
+from stationflow.operators import dashboard, forecast, neighbours, storms
 from stationflow.operators.asof import join_latest
 from stationflow.plans import stations
+from stationflow.sinks.pages import write_dashboard
 from stationflow.sources.replies import air_quality
 from stationflow.sources.tables import read_table
 from tests.oracle import assert_same
@@ -22,6 +25,8 @@ from tests.oracle import assert_same
     [
         (stations.air_quality_join, stations.AIR_QUALITY_JOIN_SQL),
         (stations.neighbour_temperature_check, stations.NEIGHBOUR_TEMPERATURE_CHECK_SQL),
+        (stations.combined_dashboard, stations.COMBINED_DASHBOARD_SQL),
+        (stations.storm_events, stations.STORM_EVENTS_SQL),
     ],
 )
 def test_jobs_match_reference_sql(spark, request, folder, job, sql):
@@ -88,3 +93,44 @@ def test_forecast_beats_the_mean_and_ignores_later_temperatures(spark, sf01):
     again = forecast.forecast_temperatures(changed, stations.FORECAST_START).where("not isnan(forecast)").collect()
     assert all(found[r["id"], r["dt"]]["forecast"] == pytest.approx(r["forecast"], abs=1e-9) for r in again if (r["id"], r["dt"]) in found)
     assert forecast.forecast_temperatures(observations, 0).agg(F.max("forecast"), F.min("forecast")).first() == (0.0, 0.0)
+
+
+def test_storms_match_a_plain_search(spark):
+    rng = random.Random(5)
+    # crowded places, far chains, the 180th meridian and a pole; every station has its own place
+    centres = [(0.0, 179.0), (89.0, 0.0), (50.0, 10.0), (50.0, 16.5), (-30.0, 40.0)]
+    places = [(a + rng.uniform(-3, 1), (o + rng.uniform(-3, 3) + 180) % 360 - 180) for a, o in centres for _ in range(12)]
+    seen = sorted({(k, int(rng.expovariate(1) * 90_000)) for k in range(len(places)) for _ in range(4)})
+
+    def km(a, b):
+        (x, y), (u, v) = (map(math.radians, places[p]) for p in (a, b))
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((u - x) / 2) ** 2 + math.cos(x) * math.cos(u) * math.sin((v - y) / 2) ** 2))
+
+    left, want = set(seen), set()
+    while left:
+        storm = todo = {left.pop()}
+        while todo:
+            todo = {o for o in left for s in todo if abs(o[1] - s[1]) <= 21600 and km(o[0], s[0]) <= 500}
+            left -= todo
+            storm = storm | todo
+        start = min(storm, key=lambda o: (o[1], o[0]))
+        want.add((start[1], start[0], max(t for _, t in storm), len(storm), len({k for k, _ in storm}), None))
+    rows = spark.createDataFrame([(k, t, None, *places[k]) for k, t in seen], "id long, dt long, wind double, lat double, lon double")
+    assert len(want) > 8
+    assert set(map(tuple, storms.join_storms(rows).collect())) == want
+    assert storms.join_storms(rows.limit(0)).count() == 0
+
+
+def test_dashboard_page_shows_every_figure_and_no_markup_from_data(spark, scratch):
+    day = dt.date(2026, 3, 1)
+    # made-up readings; one country tries to be markup
+    rows = [("<script>x</script>", day, 1, 2.0, 5.0, True), (None, day, 1, float("nan"), None, False), ("LV", None, 2, 4.0, 7.0, False)]
+    figures = dashboard.totals(spark.createDataFrame(rows, "country string, date date, id long, temp_c double, pm2_5 double, rainy boolean"))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in figures.collect()}
+    assert got["all", None, None] == (3, 2, 3.0, 6.0, 5.0)
+    assert got["day", None, day] == (2, 1, 2.0, 5.0, 5.0) and got["country", None, None] == (1, 1, None, None, None)
+    write_dashboard(figures, f"{scratch}/page")
+    (page,) = Path(scratch, "page").glob("*.html")
+    text = page.read_text()
+    assert text.startswith("<!DOCTYPE html>") and text.rstrip().endswith("</html>")
+    assert "<script" not in text and "&lt;script&gt;" in text and text.count("<tr>") == len(got) + 4
