@@ -9,7 +9,7 @@ from stationflow.plans import sqlparts as q
 from stationflow.plans.tables import current_tables
 from stationflow.schemas import TABLES
 from stationflow.sinks.workspace import fresh_folder
-from stationflow.streaming import changelog, jobs
+from stationflow.streaming import changelog, frost, jobs
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -96,3 +96,26 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = jobs.daily_summary(table_stream(spark, data_dir, "staged_readings"))
     changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
     return changelog.latest(spark, f"{root}/changes", ["city", "country", "ingested_date"], changes.schema)
+
+
+def stream_frost_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost warnings per station, corrected by late observations. Every change is reported in ``<work folder>/changes``."""
+    root = fresh_folder(spark, "stream-frost")
+    changes = frost.frost_warnings(table_stream(spark, data_dir, "observations"))
+    changelog.run_available(changes, f"{root}/changes", f"{root}/checkpoint")
+    return frost.standing_warnings(changelog.latest(spark, f"{root}/changes", ["id", "start_dt"], changes.schema))
+
+
+STREAM_FROST_WARNINGS_SQL = """
+WITH o AS (
+    SELECT id, dt, min(main.temp) AS temp FROM observations
+    WHERE id IS NOT NULL AND dt IS NOT NULL AND main.temp IS NOT NULL AND NOT isnan(main.temp) GROUP BY id, dt
+), s AS (
+    SELECT *, lead(dt) OVER w AS next_dt, count(*) FILTER (WHERE temp > 0) OVER w AS thaws FROM o WINDOW w AS (PARTITION BY id ORDER BY dt)
+), last AS (
+    SELECT id, max(dt) AS newest FROM o GROUP BY id
+)
+SELECT id, min(dt) AS start_dt, max(dt) AS last_dt, CASE WHEN max(dt) < any_value(newest) THEN max(next_dt) END AS end_dt,
+       min(temp) AS min_temp, count(*) AS observations
+FROM s JOIN last USING (id) WHERE temp <= 0 GROUP BY id, thaws
+"""
