@@ -21,7 +21,7 @@ from stationflow.operators.summaries import daily_summary
 from stationflow.plans import sqlparts as q
 from stationflow.plans.readings import clean, staged
 from stationflow.schemas import READING_COLUMNS
-from stationflow.sinks import archive, typed
+from stationflow.sinks import archive, typed, warehouse
 from stationflow.sinks.ids import number_rows, reading_id
 from stationflow.sinks.tables import ReadingsTable, SummaryTable, load_batch
 from stationflow.sinks.workspace import fresh_folder
@@ -43,16 +43,29 @@ def current_tables(
     return readings, summary, root
 
 
-def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define both tables with declared types and lengths and move the stored rows
-    into them; returns the readings table. Rows that do not fit, or repeat a key,
-    are in ``<work folder>/quarantine``."""
+def typed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str]:
+    """Both tables with declared types and lengths, the stored rows moved into them, and their work folder."""
     root = fresh_folder(spark, "typed")
     run = root.rsplit("-", 1)[1]
     for table, name in ((typed.READINGS, "readings"), (typed.SUMMARY, "summary")):
         table.create(spark, f"{name}_{run}", f"{root}/{name}")
         table.move_in(read_table(spark, data_dir, f"stored_{name}"), f"{name}_{run}", f"{root}/quarantine/{name}")
-    return spark.table(f"readings_{run}")
+    return spark.table(f"readings_{run}"), spark.table(f"summary_{run}"), root
+
+
+def create_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define both tables with declared types and lengths and move the stored rows
+    into them; returns the readings table. Rows that do not fit, or repeat a key,
+    are in ``<work folder>/quarantine``."""
+    return typed_tables(spark, data_dir)[0]
+
+
+def warehouse_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both typed tables as files for a warehouse's bulk load; returns the readings read back from them."""
+    readings, summary, root = typed_tables(spark, data_dir)
+    warehouse.export_files(summary, f"{root}/warehouse/summary")
+    warehouse.export_files(readings, f"{root}/warehouse/readings")
+    return warehouse.read_export(spark, f"{root}/warehouse/readings", readings.schema)
 
 
 def load_readings_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:

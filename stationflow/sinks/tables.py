@@ -90,6 +90,14 @@ def write_days(
     writer.parquet(path)
 
 
+def empty_days(table: DataFrame, path: str, days: Sequence[dt.date | None]) -> None:
+    """Remove all rows of the given days from the ``table`` at ``path``."""
+    empty = table.limit(0).drop(DAY)
+    for d in touched_days(table.filter(day_filter(days))):
+        folder = NULL_PARTITION if d is None else d.isoformat()
+        empty.write.mode("overwrite").parquet(f"{path}/{DAY}={folder}")
+
+
 @contextmanager
 def computed_once(df: DataFrame) -> Iterator[DataFrame]:
     """Persist ``df`` for the block, unless a caller already did; only what
@@ -242,6 +250,24 @@ class ReadingsTable:
         rows = self.read().filter(day_filter(days)).checkpoint(eager=True)
         write_days(rows, self.path, "overwrite", READING_KEY)
 
+    def exchange(self, keys: DataFrame, rows: DataFrame, days: Sequence[dt.date | None]) -> None:
+        """Take the readings with these keys out of the given days and put ``rows`` in.
+
+        All other rows of the days keep their values and ids. Doing it again changes nothing,
+        since ids follow from keys; a numbered table would give new ones and is refused.
+        """
+        if self.numbered:
+            raise ValueError("readings of a numbered table can't be exchanged")
+        if not days:
+            return
+        stored = self.read().filter(day_filter(days))
+        left = stored.join(keys, null_safe_keys(stored, keys, READING_KEY), "left_anti")
+        shared_root(self.spark)
+        content = left.unionByName(self._with_ids(rows).select(*READINGS_TABLE_COLUMNS)).checkpoint()
+        write_days(content, self.path, "overwrite", READING_KEY)
+        held = touched_days(content)
+        empty_days(self.read(), self.path, [d for d in days if d not in held])
+
 
 # -- summary table -----------------------------------------------------------------
 
@@ -285,19 +311,8 @@ class SummaryTable:
         fresh = self._with_ids(daily_summary(readings.filter(day_filter(days))))
         write_days(fresh, self.path, "overwrite", SUMMARY_KEY)
         if may_be_empty:
-            self._empty_days_without_rows(readings, days)
-
-    def _empty_days_without_rows(self, readings: DataFrame, days: list) -> None:
-        with_rows = {r[0] for r in readings.filter(day_filter(days)).select(DAY).distinct().collect()}
-        stale = [d for d in days if d not in with_rows]
-        if not stale:
-            return
-        present = {r[0] for r in self.read().filter(day_filter(stale)).select(DAY).distinct().collect()}
-        empty = self.spark.createDataFrame([], SUMMARY_TABLE).drop(DAY)
-        for d in stale:
-            if d in present:
-                folder = NULL_PARTITION if d is None else d.isoformat()
-                empty.write.mode("overwrite").parquet(f"{self.path}/{DAY}={folder}")
+            left = touched_days(readings.filter(day_filter(days)))
+            empty_days(self.read(), self.path, [d for d in days if d not in left])
 
     def replace_all(self, summary: DataFrame) -> None:
         """Delete every row, then insert ``summary`` (column names and types kept)."""
