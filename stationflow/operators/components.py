@@ -40,5 +40,6 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 def _hang(edges: DataFrame, which) -> DataFrame:
     """Link each node's chosen neighbours, and the node itself, to the smallest of them all."""
     lowest = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    moved = edges.where(which).join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    # as many rows as nodes, so never sent whole to all executors, however small an estimate makes it
+    moved = edges.where(which).join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.unionByName(lowest.select("a", F.col("low").alias("b")))

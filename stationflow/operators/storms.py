@@ -60,26 +60,38 @@ def _apart(nearest: bool) -> Column:
     return total
 
 
-def _links(spots: DataFrame, reach: float, seconds: int) -> DataFrame:
+def _on_surface(width: float) -> Column:
+    """Whether the surface of the globe, of radius 1, passes through a cell."""
+    nearest = farthest = F.lit(0.0)
+    for axis in AXES:
+        low, high = F.col(axis) * width, (F.col(axis) + 1) * width
+        nearest = nearest + F.pow(F.greatest(low, -high, F.lit(0.0)), F.lit(2.0))
+        farthest = farthest + F.pow(F.greatest(-low, high), F.lit(2.0))
+    return (nearest <= 1 + 1e-9) & (farthest >= 1 - 1e-9)
+
+
+def _links(spots: DataFrame, reach: float, seconds: int, width: float) -> DataFrame:
     """Pairs ``(a, b)`` of blocks that hold observations of one storm."""
     blocks = spots.select("block").distinct()
     steps = F.array(*(F.lit(step) for step in range(-2, 3)))  # a cell is over half as wide as the reach
     around = blocks.select(F.col("block").alias("a"), "block.*").withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     for axis in AXES:
         around = around.withColumn("step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-    beside = around.select("a", F.struct("slot", *AXES).alias("b")).join(blocks.withColumnRenamed("block", "b"), "b")
-    beside = beside.where((F.col("a.slot") < F.col("b.slot")) | (F.col("a") < F.col("b")))
+    around = around.where(_on_surface(width)).select("a", F.struct("slot", *AXES).alias("b"))
+    around = around.where((F.col("a.slot") < F.col("b.slot")) | (F.col("a") < F.col("b")))
+    # every table here grows with the observations, so none is sent whole to all executors
+    beside = around.join(blocks.withColumnRenamed("block", "b").hint("merge"), "b")
     open_pairs = beside.select("a", "b", F.col("a").alias("in_a"), F.col("b").alias("in_b"))
     found = []
     for whole, part in (("block", "block"), ("block", "piece"), ("piece", "place")):
-        boxes = _boxes(spots, whole, part)
+        boxes = _boxes(spots, whole, part).hint("merge")
         met = open_pairs.join(boxes.alias("p"), F.col("in_a") == F.col("p.whole")).join(boxes.alias("q"), F.col("in_b") == F.col("q.whole"))
         possible = met.where((F.col("q.first") - F.col("p.last") <= seconds) & (_apart(nearest=True) <= reach * reach))
         judged = possible.select("a", "b", F.col("p.part").alias("in_a"), F.col("q.part").alias("in_b"), (_apart(nearest=False) <= reach * reach).alias("near"))
         judged = judged.checkpoint()
         linked = judged.where("near").select("a", "b").distinct()
         found.append(linked)
-        open_pairs = judged.where("not near").drop("near").join(linked, ["a", "b"], "left_anti")
+        open_pairs = judged.where("not near").drop("near").join(linked.hint("merge"), ["a", "b"], "left_anti")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -104,8 +116,8 @@ def join_storms(severe: DataFrame, km: float = 500.0, hours: int = 6) -> DataFra
         F.min("dt").alias("first"), F.max("dt").alias("last"), F.count(F.lit(1)).alias("n"), F.max("wind").alias("wind")
     )
     spots = spots.withColumn("piece", F.struct("block", *cells["piece"])).withColumn("place", F.struct("block", *AXES)).checkpoint()
-    roots = connected_components(_links(spots, reach, seconds)).select(F.col("node").alias("block"), "root")
-    storms = spots.join(roots, "block", "left").groupBy(F.coalesce("root", "block").alias("storm"))
+    roots = connected_components(_links(spots, reach, seconds, width)).select(F.col("node").alias("block"), "root")
+    storms = spots.join(roots.hint("merge"), "block", "left").groupBy(F.coalesce("root", "block").alias("storm"))
     start = F.min(F.struct("first", "id"))
     return storms.agg(
         start["first"].alias("start_dt"),

@@ -121,6 +121,18 @@ def test_storms_match_a_plain_search(spark):
     assert storms.join_storms(rows.limit(0)).count() == 0
 
 
+def test_storms_are_joined_without_copying_a_table_to_every_executor(spark):
+    # made-up thunderstorms: a chain of three stations, the same places a day later, and one far away
+    spots = [(1, 0, 50.0, 10.0), (2, 9_000, 50.0, 16.5), (3, 20_000, 50.0, 23.0), (1, 90_000, 50.0, 10.0), (4, 0, -30.0, 40.0)]
+    rows = spark.createDataFrame([(k, t, None, *place) for k, t, *place in spots], "id long, dt long, wind double, lat double, lon double")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any such copy now fails
+    try:
+        found = storms.join_storms(rows).select("start_dt", "start_id", "end_dt", "observations").collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert set(map(tuple, found)) == {(0, 1, 20_000, 3), (90_000, 1, 90_000, 1), (0, 4, 0, 1)}
+
+
 def test_dashboard_page_shows_every_figure_and_no_markup_from_data(spark, scratch):
     day = dt.date(2026, 3, 1)
     # made-up readings; one country tries to be markup
