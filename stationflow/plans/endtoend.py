@@ -31,7 +31,7 @@ from stationflow.operators.quality import held_back_runs
 from stationflow.operators.summaries import daily_summary
 from stationflow.sinks import archive, typed
 from stationflow.sinks.ids import reading_id, summary_id
-from stationflow.sinks.tables import day_filter, table_exists, touched_days
+from stationflow.sinks.tables import computed_once, day_filter, table_exists, touched_days
 from stationflow.sinks.workspace import fresh_folder, shared_root
 from stationflow.sources.fetch import HttpTransport, fetch_by_key, run_stamp
 from stationflow.sources.replies import flat_outcomes
@@ -68,13 +68,13 @@ def take_in(replies: DataFrame, home: str) -> DataFrame:
     if new.isEmpty():
         return spark.table(names["summary"])
 
-    parsed = flat_outcomes(new)
-    corrupt = parsed.filter(F.col("reason").isNotNull()).select("run_id", "request_key", "extracted_at", "reason")
-    archive.write_missing_runs(corrupt, f"{home}/quarantine")
-    flat = parsed.filter(F.col("reason").isNull()).drop("request_key", "reason")
-    archive.stage_runs(spark, flat, f"{home}/staged")
-
-    cleaned = cleaning.clean_each_run(flat).checkpoint()
+    # reading the archive and parsing its bodies is most of the work, so three writers share it
+    with computed_once(flat_outcomes(new)) as parsed:
+        corrupt = parsed.filter(F.col("reason").isNotNull()).select("run_id", "request_key", "extracted_at", "reason")
+        archive.write_missing_runs(corrupt, f"{home}/quarantine")
+        flat = parsed.filter(F.col("reason").isNull()).drop("request_key", "reason")
+        archive.stage_runs(spark, flat, f"{home}/staged")
+        cleaned = cleaning.clean_each_run(flat).checkpoint()
     runs = held_back_runs(cleaned, new.select("run_id").distinct()).checkpoint()
     passed = archive.without_runs(cleaned, runs.filter(F.col("held_back").isNotNull()))
     readings = cleaning.keep_one_per_key(passed).withColumn("id", reading_id())

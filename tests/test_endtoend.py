@@ -110,3 +110,18 @@ def test_the_load_command(spark, scratch):
     endtoend.main(["load", f"{scratch}/log", f"{scratch}/home"])
     assert [r["held_back"] for r in endtoend.runs_taken_in(spark, f"{scratch}/home").collect()] == [None]
     assert spark.read.parquet(f"{scratch}/home/summary").count() == 1
+
+
+def test_each_reply_is_parsed_once(spark, scratch, monkeypatch):
+    # made-up replies of two runs, one of them corrupt
+    rows = [_request("r1", "Riga", "05"), ("r1", "Cesis", 200, None, "{", "2026-03-01T05:00:00"), _request("r2", "Riga", "05")]
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(run):
+        parsed.add(1)
+        return run
+
+    flat_outcomes = endtoend.flat_outcomes
+    monkeypatch.setattr(endtoend, "flat_outcomes", lambda new: flat_outcomes(new).withColumn("run_id", F.udf(counted, "string")("run_id")))
+    assert endtoend.take_in(_log(spark, *rows), f"{scratch}/home").count() == 1
+    assert parsed.value == len(rows)
