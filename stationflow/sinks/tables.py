@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -120,6 +122,24 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     return cond
 
 
+def matched_by_key(rows: DataFrame, others: DataFrame, how: str, keys: Sequence[str] = READING_KEY) -> DataFrame:
+    """``rows`` whose key is among ``others`` (``how='left_semi'``) or is not (``'left_anti'``); nulls are equal.
+
+    Only keys with a null are compared null-safely. The others are compared by plain equality, so
+    rows that de-duplication has already spread by key are not shuffled once more for the join.
+    """
+    def part(side: DataFrame, with_null: bool) -> DataFrame:
+        null = reduce(or_, [F.col(k).isNull() for k in keys])
+        return side.filter(null if with_null else ~null)
+
+    plain, known = part(rows, False), part(others, False)
+    equal = reduce(and_, [plain[k] == known[k] for k in keys])
+    partly_null, known_partly = part(rows, True), part(others, True)
+    return plain.join(known, equal, how).unionByName(
+        partly_null.join(known_partly, null_safe_keys(partly_null, known_partly, keys), how)
+    )
+
+
 # -- readings table ----------------------------------------------------------------
 
 class ReadingsTable:
@@ -198,8 +218,7 @@ class ReadingsTable:
         return keys.distinct()
 
     def _new_rows(self, batch: DataFrame, days) -> DataFrame:
-        stored = self.keys_on(days)
-        fresh = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_anti")
+        fresh = matched_by_key(batch, self.keys_on(days), "left_anti")
         return self._with_ids(fresh).select(*READINGS_TABLE_COLUMNS)
 
     def append_new(
@@ -228,8 +247,7 @@ class ReadingsTable:
         with computed_once(batch):
             days = touched_days(batch)
             if days:
-                stored = self.keys_on(days)
-                repeated = batch.join(stored, null_safe_keys(batch, stored, READING_KEY), "left_semi").count()
+                repeated = matched_by_key(batch, self.keys_on(days), "left_semi").count()
                 if repeated:
                     raise KeyConflictError(f"{repeated} batch keys are already stored; nothing written")
                 rows = self._with_ids(batch).select(*READINGS_TABLE_COLUMNS)
@@ -261,7 +279,7 @@ class ReadingsTable:
         if not days:
             return
         stored = self.read().filter(day_filter(days))
-        left = stored.join(keys, null_safe_keys(stored, keys, READING_KEY), "left_anti")
+        left = matched_by_key(stored, keys, "left_anti")
         shared_root(self.spark)
         content = left.unionByName(self._with_ids(rows).select(*READINGS_TABLE_COLUMNS)).checkpoint()
         write_days(content, self.path, "overwrite", READING_KEY)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from stationflow.plans import readings as R
 from stationflow.plans import reports as P
-from stationflow.sinks.tables import ReadingsTable, SummaryTable, day_filter, touched_days
+from stationflow.sinks.tables import ReadingsTable, SummaryTable, computed_once, day_filter, matched_by_key, null_safe_keys, touched_days
 
 
 def _plan(df) -> str:
@@ -57,3 +59,26 @@ def test_registered_tables_prune_days_in_sql(spark, sf001, scratch):
     assert "PartitionFilters" in _plan(df) and "2026-03-05" in _plan(df)
     expected = table.read().filter(F.col("ingested_date") == "2026-03-05").count()
     assert sum(r["n"] for r in df.collect()) == expected
+
+
+def test_clean_batches_are_not_shuffled_again_to_find_new_keys(spark, sf001, scratch):
+    readings = ReadingsTable(spark, f"{scratch}/r").create(spark.read.parquet(f"{sf001}/stored_readings.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with computed_once(R.clean(spark, sf001)) as batch:
+            plan = _plan(readings._new_rows(batch, touched_days(batch)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    below_join = r"SortMergeJoin \[city#\d+, extracted_at#\d+\].*\n(?:[ :+-]*(?:Sort|Filter) .*\n)*[ :+-]*InMemoryTableScan"
+    assert re.search(below_join, plan)
+
+
+def test_matching_by_key_treats_nulls_as_equal(spark):
+    schema = "city string, extracted_at string, n int"
+    rows = spark.createDataFrame([(c, t, n) for n in (1, 2) for c in ("a", "b", "", None) for t in ("x", "y", None)], schema)
+    others = spark.createDataFrame([("a", "x"), ("a", None), (None, "y"), (None, None), ("c", "x")], "city string, extracted_at string")
+    for how, size in (("left_semi", 8), ("left_anti", 16)):
+        found = matched_by_key(rows, others, how)
+        expected = rows.join(others, null_safe_keys(rows, others, ("city", "extracted_at")), how)
+        assert found.count() == size and found.exceptAll(expected).isEmpty()
