@@ -146,6 +146,8 @@ def _features(page: Page) -> Iterator[set[str]]:
             words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower())
             # a word says more alone than as part of a longer name
             found |= {f"{'word' if len(words) == 1 else 'part'} {w.removesuffix('s')}" for w in words}
+            # and the last word of a name says what it is: reader-comments are comments
+            found |= {f"last {w.removesuffix('s')}" for w in words[-1:]}
         if _kind(tag) == 2:
             share = 4 * linked[node] // (amount[node] or 1)
             found |= {f"holds {min(12, amount[node].bit_length())}", f"links {share}"}
